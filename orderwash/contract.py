@@ -80,7 +80,8 @@ SIMPLE_LAYOUT_COLUMNS = ["id", "name", "amount"]
 
 
 def _present(c: str) -> Column:
-    return F.col(c).isNotNull() & (F.col(c) != "")
+    # NULL != '' is NULL, which kept() reads as broken: one reference to the column.
+    return F.col(c) != ""
 
 
 RULE_NAMES = [
@@ -98,6 +99,10 @@ RULE_NAMES = [
 def rules() -> list[tuple[str, Column]]:
     """Validity rules in reporting order: name -> predicate that holds when the rule is kept.
 
+    A NULL value makes its predicate NULL, and :func:`kept` reads NULL as broken, so each rule
+    refers to its column once; that keeps the generated code small when Catalyst inlines the
+    parsing expressions into a pushed-down filter.
+
     Spark orders NaN above every number, so a NaN sales passes ``>= 0`` and a NaN discount
     fails ``<= 1``; -Infinity sales fails.
     """
@@ -107,12 +112,9 @@ def rules() -> list[tuple[str, Column]]:
         ("ship_date", F.col("ship_date").isNotNull()),
         ("customer_id", _present("customer_id")),
         ("product_id", _present("product_id")),
-        ("sales", F.col("sales").isNotNull() & (F.col("sales") >= 0)),
-        ("quantity", F.col("quantity").isNotNull() & (F.col("quantity") > 0)),
-        (
-            "discount",
-            F.col("discount").isNotNull() & (F.col("discount") >= 0) & (F.col("discount") <= 1),
-        ),
+        ("sales", F.col("sales") >= 0),
+        ("quantity", F.col("quantity") > 0),
+        ("discount", F.col("discount").between(0, 1)),
     ]
 
 

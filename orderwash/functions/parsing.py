@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A decimal number with an optional sign, fraction and exponent: '1', '-2.', '.5', '1e3'.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number or a special value: NaN, Inf, Infinity, any case, optionally signed.
+_NUMBER = _DECIMAL + r"|^[+-]?(?i:nan|inf|infinity)$"
 # A plain decimal without exponent, the only shape a quantity may take.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # yyyy-MM-dd with exactly four, two and two digits.
@@ -37,21 +39,19 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """A decimal number, or NaN / Inf / Infinity in any case with an optional sign, else NULL."""
+    """A decimal number, or NaN / Inf / Infinity in any case with an optional sign, else NULL.
+
+    The pattern admits exactly these shapes; Spark's cast then reads them, special values
+    included, except a negative NaN, which is mapped to NaN first.
+    """
     c = _col(c)
-    low = F.lower(c)
-    unsigned = F.regexp_replace(low, r"^[+-]", "")
-    negative = c.startswith("-")
-    special = F.when(unsigned == "nan", F.lit(float("nan"))).when(
-        unsigned.isin("inf", "infinity"),
-        F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-    )
-    return F.when(c.rlike(_DECIMAL), c.try_cast("double")).otherwise(special)
+    text = F.when(F.lower(c) == "-nan", F.lit("nan")).otherwise(c)
+    return F.when(c.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_money(c: Column | str) -> Column:
     """Trim spaces, delete every '$' and ',', then read as in :func:`parse_double`."""
-    return parse_double(F.regexp_replace(trim_spaces(c), "[$,]", ""))
+    return parse_double(F.translate(trim_spaces(c), "$,", ""))
 
 
 def parse_quantity(c: Column | str) -> Column:

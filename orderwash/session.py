@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     # PySpark otherwise captures a Python call stack on every column function call, which
     # makes building the wide typed-row expressions several times slower than running them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Methods above HotSpot's 8000-byte JIT limit are never compiled; past this size Spark
+    # falls back to interpreted evaluation for the stage, which is faster than running an
+    # uncompiled giant method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

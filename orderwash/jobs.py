@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
 from orderwash.functions import parsing
@@ -308,3 +309,183 @@ def approx_sales_quantiles_by_file(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per order date over clean rows."""
     return sketches.approx_distinct_customers_by_day(_stages(spark, root).clean)
+
+
+# Runs and sinks -------------------------------------------------------------------------------
+
+
+def _run_root(spark: SparkSession, purpose: str) -> str:
+    from orderwash.session import scratch_folder
+
+    return scratch_folder(spark, purpose)
+
+
+def _clean_schema():
+    from pyspark.sql.types import StructField, StructType, TimestampNTZType
+
+    from orderwash.contract import TYPED_SCHEMA
+
+    base = [StructField("file_id", LongType()), StructField("line_no", IntegerType()), StructField("source_file", StringType())]
+    return StructType(base + list(TYPED_SCHEMA.fields) + [StructField("processing_timestamp", TimestampNTZType())])
+
+
+def clean_orders(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    fmt: str = "parquet",
+    output_root: str | None = None,
+) -> DataFrame:
+    """Batch run over every landed file version: writes the run's datasets and reports under
+    ``output_root`` (a new shared scratch folder by default) and returns its clean rows."""
+    from orderwash.plans.runs import run_batch
+
+    out = run_batch(spark, _tables(spark, root), output_root or _run_root(spark, "clean_orders"), run_id, run_ts, fmt=fmt)
+    return out.read_clean(spark)
+
+
+def stamp_processing_time(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Clean rows with the run's processing timestamp."""
+    from orderwash.plans.runs import stamp_processing_time as stamp
+
+    return stamp(_stages(spark, root).clean, run_ts)
+
+
+def run_outputs_sink(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    fmt: str = "parquet",
+    output_root: str | None = None,
+) -> DataFrame:
+    """The four datasets of a run, written and read back, tagged with their dataset name."""
+    from orderwash.plans.runs import run_batch
+
+    out = run_batch(spark, _tables(spark, root), output_root or _run_root(spark, "run_outputs"), run_id, run_ts, fmt=fmt)
+    return out.read_datasets(spark)
+
+
+def csv_sink(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    parts: int | None = None,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Clean rows written as headered CSV into ``folder`` and read back under their types."""
+    from orderwash.plans.runs import stamp_processing_time as stamp
+    from orderwash.sinks.datasets import read_dataset, write_csv_dataset
+
+    folder = folder or _run_root(spark, "csv_sink")
+    write_csv_dataset(stamp(_stages(spark, root).clean, run_ts), folder, parts)
+    return read_dataset(spark, folder, _clean_schema(), "csv")
+
+
+def duplicates_by_source_sink(
+    spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, output_root: str | None = None
+) -> DataFrame:
+    """Duplicate rows written to one folder per source slug, read back with their slug."""
+    from orderwash.plans.runs import RunOutputs, write_duplicates_by_source
+
+    out = RunOutputs((output_root or _run_root(spark, "duplicates_by_source")).rstrip("/"), run_id, "parquet")
+    write_duplicates_by_source(_stages(spark, root).duplicates, out)
+    return out.read_duplicates_by_source(spark)
+
+
+def json_report_sink(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    output_root: str | None = None,
+    generated_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Per-file reports written as JSON Lines under the run id (summaries replaced), read back."""
+    from orderwash.plans.runs import RunOutputs, write_reports
+
+    out = RunOutputs((output_root or _run_root(spark, "json_reports")).rstrip("/"), run_id, "parquet")
+    write_reports(_stages(spark, root).file_counts(), out, generated_at)
+    return out.read_per_input_reports(spark)
+
+
+def select_inputs(spark: SparkSession, root: str, files: str | None = None, glob: str | None = None) -> DataFrame:
+    """Input paths of a run: a colon-separated list, else a glob, else the default folder."""
+    from orderwash.sources.inputs import select_inputs as select
+
+    return select(spark, _tables(spark, root).landing_files, files, glob)
+
+
+EMPTY_GLOB = "/landing/none/*.csv"
+
+
+def empty_input_report(
+    spark: SparkSession,
+    root: str,
+    glob: str = EMPTY_GLOB,
+    run_id: str = DEFAULT_RUN_ID,
+    output_root: str | None = None,
+) -> DataFrame:
+    """A run over a selection with no file: the failed summary it writes before it stops.
+
+    The run raises :class:`EmptyInputError`; this job catches it and returns the summary read
+    back from where the run wrote it. A selection with files gives no row.
+    """
+    from orderwash.plans.runs import EmptyInputError, run_batch
+    from orderwash.sources.inputs import select_inputs as select
+
+    t = _tables(spark, root)
+    out_root = output_root or _run_root(spark, "empty_input")
+    selection = select(spark, t.landing_files, None, glob)
+    try:
+        run_batch(spark, t, out_root, run_id, DEFAULT_RUN_TS, selection=selection)
+    except EmptyInputError:
+        from orderwash.operators.reports import empty_input_report as failed
+
+        schema = failed(selection.limit(0), run_id).schema
+        return spark.read.schema(schema).json(f"{out_root}/reports/summary.json")
+    return spark.createDataFrame([], failed_schema())
+
+
+def failed_schema():
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+    return StructType(
+        [StructField("run_id", StringType()), StructField("status", StringType()), StructField("reason", StringType())]
+        + [StructField(c, LongType()) for c in ("raw_rows", "clean_rows", "invalid_rows", "duplicate_rows")]
+        + [StructField("generated_at_utc", TimestampNTZType())]
+    )
+
+
+def daily_full_clean(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    fmt: str = "parquet",
+    output_root: str | None = None,
+) -> DataFrame:
+    """Full rerun over every file present at the latest poll, as a new run."""
+    from orderwash.plans.incremental import latest_poll_files
+    from orderwash.plans.runs import clean_files
+
+    t = _tables(spark, root)
+    chosen = latest_poll_files(t.file_snapshots, t.landing_files)
+    out = clean_files(spark, t, chosen, output_root or _run_root(spark, "daily_full_clean"), run_id, run_ts, fmt)
+    return out.read_clean(spark)
+
+
+def clean_orders_incremental(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Every watcher-driven run over the poll history; returns the clean rows of all runs."""
+    from orderwash.plans.runs import replay_watcher
+
+    out = replay_watcher(spark, _tables(spark, root), output_root or _run_root(spark, "incremental"))
+    return out.read_runs_clean(spark)
+
+
+def current_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table after merging every watcher-driven run in poll order."""
+    from orderwash.plans.incremental import current_rows
+
+    t = _tables(spark, root)
+    return current_rows(t.file_snapshots, t.landing_files, CleaningStages.build(normalize.typed_orders(t)))

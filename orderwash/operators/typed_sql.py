@@ -121,7 +121,7 @@ _ROW = f"file_id, line_no, source_file, {_COLS}"
 _KEY = "order_id, product_id, order_date, customer_id"
 _SURVIVOR_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in NON_KEY_COLUMNS) + ", line_no ASC"
 
-STAGES_CTE = f"""WITH {TEXT_CTE},
+STAGES_CTES = f"""{TEXT_CTE},
 typed AS ({_typed_select("named_text")}),
 annotated AS (SELECT *, ({_VALID}) AS is_valid FROM typed),
 valid AS (SELECT {_ROW} FROM annotated WHERE is_valid),
@@ -144,6 +144,7 @@ file_counts AS (
     ) g USING (file_id)
     GROUP BY a.file_id, a.source_file
 )"""
+STAGES_CTE = f"WITH {STAGES_CTES}"
 
 TYPED_ORDERS_SQL = f"{STAGES_CTE} SELECT {_ROW} FROM typed"
 VALID_ROWS_SQL = f"{STAGES_CTE} SELECT * FROM valid"
@@ -250,7 +251,3 @@ SELECT row_id, file_id, line_no, {_COLS}, NULL::VARCHAR AS id, NULL::VARCHAR AS
     NULL::VARCHAR AS amount, NULL::VARCHAR[] AS fields FROM order_rows
 UNION ALL SELECT row_id, file_id, line_no, {", ".join(f"NULL::VARCHAR AS {c}" for c in _C)}, id, name, amount, NULL FROM short_rows
 UNION ALL SELECT row_id, file_id, line_no, {", ".join(f"NULL::VARCHAR AS {c}" for c in _C)}, NULL, NULL, NULL, fields FROM loose_rows"""
-
-# The replay default run: every landed file, processing time 2026-04-01 00:00:00.
-CLEAN_ORDERS_SQL = f"{STAGES_CTE} SELECT *, TIMESTAMP '2026-04-01 00:00:00' AS processing_timestamp FROM clean"
-STAMP_PROCESSING_TIME_SQL = CLEAN_ORDERS_SQL

@@ -1,9 +1,10 @@
-"""Runs: a batch clean of a set of file versions with all its outputs and reports.
+"""Runs: cleaning a set of file versions with all outputs and reports.
 
 A run issues a fixed number of Spark jobs whatever the number of files: typed rows and key
 groups are each computed once and written to the run's staging folder (which also cuts the
 lineage, so a lost executor recomputes from the staged table, not from the raw inputs), and
-every dataset and report is derived from those two tables.
+every dataset and report is derived from those two tables. The staging folder is removed when
+the run has written everything.
 """
 
 from __future__ import annotations
@@ -13,18 +14,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-from orderwash.contract import TYPED_TYPES
+from orderwash.contract import TYPED_SCHEMA
 from orderwash.functions.names import slug
 from orderwash.operators import reports
 from orderwash.operators.normalize import typed_orders
 from orderwash.operators.stages import CleaningStages
 from orderwash.operators.validate import annotate_validity
+from orderwash.plans import incremental, watcher
 from orderwash.session import remove_own_folder
-from orderwash.sinks.datasets import write_dataset
+from orderwash.sinks.datasets import CSV_OPTIONS, read_dataset, write_dataset
 from orderwash.sources.tables import LandingTables
 
-ROW_COLUMNS = ["file_id", "line_no", "source_file", *TYPED_TYPES]
+ROW_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("source_file", StringType()),
+        *TYPED_SCHEMA.fields,
+    ]
+)
+STAMPED_SCHEMA = StructType(ROW_SCHEMA.fields + [StructField("processing_timestamp", TimestampNTZType())])
+COUNTS_SCHEMA = (
+    "file_id bigint, source_file string, raw bigint, valid bigint, invalid bigint, "
+    "duplicate bigint, clean bigint"
+)
 
 
 class EmptyInputError(ValueError):
@@ -33,7 +55,7 @@ class EmptyInputError(ValueError):
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Where one run put its datasets and reports."""
+    """Where one run put its datasets and reports, and how to read them back."""
 
     root: str
     run_id: str
@@ -63,6 +85,40 @@ class RunOutputs:
     def staging(self) -> str:
         return f"{self.root}/_staging/{self.run_id}"
 
+    def read_clean(self, spark: SparkSession) -> DataFrame:
+        return read_dataset(spark, self.locations["clean"], STAMPED_SCHEMA, self.fmt)
+
+    def read_datasets(self, spark: SparkSession) -> DataFrame:
+        """All four datasets, one row per stored row, tagged with the dataset's name."""
+        frames = []
+        for which in ("processed", "clean", "duplicates", "invalid"):
+            if which in ("processed", "clean"):
+                df = read_dataset(spark, self.locations[which], STAMPED_SCHEMA, self.fmt)
+            else:
+                df = read_dataset(spark, self.locations[which], ROW_SCHEMA, self.fmt).withColumn(
+                    "processing_timestamp", F.lit(None).cast("timestamp_ntz")
+                )
+            frames.append(df.select(F.lit(which).alias("dataset"), *STAMPED_SCHEMA.fieldNames()))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def read_duplicates_by_source(self, spark: SparkSession) -> DataFrame:
+        """Per-slug duplicate folders read back; the slug comes from the folder name."""
+        schema = StructType(ROW_SCHEMA.fields + [StructField("source_slug", StringType())])
+        reader = spark.read.schema(schema).option("basePath", self.duplicates_by_source)
+        if self.fmt == "parquet":
+            df = reader.parquet(self.duplicates_by_source)
+        else:
+            df = reader.options(**CSV_OPTIONS).csv(self.duplicates_by_source)
+        return df.select("source_slug", *ROW_SCHEMA.fieldNames())
+
+    def read_per_input_reports(self, spark: SparkSession) -> DataFrame:
+        empty = spark.createDataFrame([], COUNTS_SCHEMA)
+        schema = reports.source_quality_report(empty, self.run_id).schema
+        return spark.read.schema(schema).json(self.per_input_reports)
+
 
 def stamp_processing_time(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Add the run's processing timestamp, taken once per run, to its clean rows."""
@@ -78,40 +134,30 @@ def stage_typed(spark: SparkSession, typed: DataFrame, folder: str) -> CleaningS
     return CleaningStages(annotated=annotated, groups=spark.read.parquet(groups_path))
 
 
-def write_run_outputs(
-    stages: CleaningStages,
-    out: RunOutputs,
-    run_ts: dt.datetime,
-    generated_at: dt.datetime | None = None,
-) -> None:
-    """Write the four datasets, the per-file duplicate folders and the JSON reports of a run."""
-    loc = out.locations
-    clean = stamp_processing_time(stages.clean, run_ts)
-    write_dataset(clean, loc["processed"], out.fmt)
-    write_dataset(clean, loc["clean"], out.fmt)
-    duplicates = stages.duplicates
-    write_dataset(duplicates, loc["duplicates"], out.fmt)
-    write_dataset(stages.invalid, loc["invalid"], out.fmt)
+def write_duplicates_by_source(duplicates: DataFrame, out: RunOutputs) -> None:
+    """Each file's duplicate rows in a folder of its own, named by the file's slug; files whose
+    names share a slug share the folder and stay apart by source_file and file_id."""
     write_dataset(
         duplicates.withColumn("source_slug", slug(F.col("source_file"))),
         out.duplicates_by_source,
         out.fmt,
         partition_by=["source_slug"],
     )
-    write_reports(stages.file_counts(), out, generated_at)
 
 
-def write_reports(file_counts: DataFrame, out: RunOutputs, generated_at: dt.datetime | None = None) -> None:
+def write_reports(
+    file_counts: DataFrame, out: RunOutputs, generated_at: dt.datetime | None = None
+) -> None:
     """Per-file reports as JSON Lines under the run id; the latest summaries replaced.
 
     The per-file report is one dataset with a row per file, so files that share a name or a
-    slug never overwrite each other.
+    slug never overwrite each other. The summaries are computed from the written report.
     """
     generated_at = generated_at or reports.utc_now()
+    spark = file_counts.sparkSession
     per_file = reports.source_quality_report(file_counts, out.run_id, generated_at)
     per_file.write.mode("overwrite").json(out.per_input_reports)
-    spark = file_counts.sparkSession
-    written = spark.read.schema(per_file.schema).json(out.per_input_reports)
+    written = out.read_per_input_reports(spark)
     counts = written.select(
         "file_id",
         F.col("input_file").alias("source_file"),
@@ -128,6 +174,23 @@ def write_reports(file_counts: DataFrame, out: RunOutputs, generated_at: dt.date
     )
 
 
+def write_run_outputs(
+    stages: CleaningStages,
+    out: RunOutputs,
+    run_ts: dt.datetime,
+    generated_at: dt.datetime | None = None,
+) -> None:
+    """Write the four datasets, the per-file duplicate folders and the JSON reports of a run."""
+    loc = out.locations
+    clean = stamp_processing_time(stages.clean, run_ts)
+    write_dataset(clean, loc["processed"], out.fmt)
+    write_dataset(clean, loc["clean"], out.fmt)
+    write_dataset(stages.duplicates, loc["duplicates"], out.fmt)
+    write_dataset(stages.invalid, loc["invalid"], out.fmt)
+    write_duplicates_by_source(stages.duplicates, out)
+    write_reports(stages.file_counts(), out, generated_at)
+
+
 def clean_files(
     spark: SparkSession,
     tables: LandingTables,
@@ -137,15 +200,12 @@ def clean_files(
     run_ts: dt.datetime,
     fmt: str = "csv",
     generated_at: dt.datetime | None = None,
-    keep_staging: bool = False,
 ) -> RunOutputs:
     """Clean the file versions in ``files`` (rows with a file_id) as one run under ``root``."""
     out = RunOutputs(root.rstrip("/"), str(run_id), fmt)
-    typed = typed_orders(tables.restrict_files(files))
-    stages = stage_typed(spark, typed, out.staging)
+    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.staging)
     write_run_outputs(stages, out, run_ts, generated_at)
-    if not keep_staging:
-        remove_own_folder(spark, out.staging)
+    remove_own_folder(spark, out.staging)
     return out
 
 
@@ -160,3 +220,86 @@ def write_failed_summary(
     failed = reports.empty_input_report(selection, run_id, generated_at)
     failed.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/reports/summary.json")
     raise EmptyInputError(reports.EMPTY_INPUT_REASON)
+
+
+def run_batch(
+    spark: SparkSession,
+    tables: LandingTables,
+    root: str,
+    run_id: str,
+    run_ts: dt.datetime,
+    selection: DataFrame | None = None,
+    fmt: str = "csv",
+    generated_at: dt.datetime | None = None,
+) -> RunOutputs:
+    """One batch run. ``selection`` holds the chosen paths (see select_inputs); without it,
+    every landed file version is processed. An empty selection writes the failed summary and
+    raises :class:`EmptyInputError`; zero-byte or header-only files still make a selection."""
+    if selection is None:
+        files = tables.landing_files.select("file_id")
+    else:
+        if selection.limit(1).count() == 0:
+            write_failed_summary(spark, selection, root, run_id, generated_at)
+        files = tables.landing_files.join(selection.select("path").distinct(), "path", "left_semi")
+    return clean_files(spark, tables, files, root, run_id, run_ts, fmt, generated_at)
+
+
+@dataclass(frozen=True)
+class ReplayOutputs:
+    """Outputs of a replay of the watcher: one partition per run id (the poll id)."""
+
+    root: str
+    fmt: str
+
+    def dataset(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def read_runs_clean(self, spark: SparkSession) -> DataFrame:
+        schema = StructType(STAMPED_SCHEMA.fields + [StructField("run_id", LongType())])
+        reader = spark.read.schema(schema).option("basePath", self.dataset("clean_data"))
+        path = self.dataset("clean_data")
+        df = reader.parquet(path) if self.fmt == "parquet" else reader.options(**CSV_OPTIONS).csv(path)
+        return df.select(F.col("run_id").alias("poll_id"), *STAMPED_SCHEMA.fieldNames())
+
+
+def replay_watcher(
+    spark: SparkSession,
+    tables: LandingTables,
+    root: str,
+    fmt: str = "parquet",
+    generated_at: dt.datetime | None = None,
+) -> ReplayOutputs:
+    """Run the watcher over the whole poll history in one pass.
+
+    Every poll whose plan says 'process' or 'process_all' is a run with run_id = poll_id and
+    run_ts = polled_at. The manifest each poll saves is written as ``manifest/poll_id=<id>``;
+    each dataset is written once, partitioned by run_id, so the number of Spark jobs does not
+    grow with the number of runs or files.
+    """
+    out = ReplayOutputs(root.rstrip("/"), fmt)
+    snapshots = tables.file_snapshots
+    plan = watcher.plan_decisions(snapshots)
+    plan.write.mode("overwrite").parquet(out.dataset("plan"))
+    plan = spark.read.parquet(out.dataset("plan"))
+    saved = watcher.listings(snapshots).join(
+        plan.where(F.col("decision") != "skip").select("poll_id"), "poll_id", "left_semi"
+    )
+    saved.write.mode("overwrite").partitionBy("poll_id").parquet(out.dataset("manifest"))
+
+    files = incremental.run_files(snapshots, tables.landing_files, plan)
+    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.dataset("_staging"))
+    runs = files.select(F.col("poll_id").alias("run_id"), "file_id", "polled_at")
+
+    clean = runs.join(stages.clean, "file_id").select(
+        *ROW_SCHEMA.fieldNames(), F.col("polled_at").alias("processing_timestamp"), "run_id"
+    )
+    write_dataset(clean, out.dataset("clean_data"), fmt, partition_by=["run_id"])
+    for name, rows in (("duplicate_rows", stages.duplicates), ("invalid_rows", stages.invalid)):
+        tagged = runs.select("run_id", "file_id").join(rows, "file_id")
+        write_dataset(tagged, out.dataset(name), fmt, partition_by=["run_id"])
+    counts = runs.join(stages.file_counts(), "file_id")
+    per_file = reports.source_quality_report(counts, "", generated_at).drop("run_id")
+    per_file = per_file.join(counts.select("file_id", "run_id"), "file_id")
+    per_file.write.mode("overwrite").partitionBy("run_id").json(out.dataset("reports/per_input"))
+    remove_own_folder(spark, out.dataset("_staging"))
+    return out

@@ -24,7 +24,7 @@ SELECT p.poll_id + 1 AS poll_id, p.path FROM listing p
 WHERE p.poll_id + 1 <= (SELECT max(poll_id) FROM file_snapshots)
   AND NOT EXISTS (SELECT 1 FROM listing c WHERE c.poll_id = p.poll_id + 1 AND c.path = p.path)"""
 
-INCREMENTAL_PLAN_SQL = f"""WITH RECURSIVE {LISTING_CTE},
+PLAN_CTES = f"""{LISTING_CTE},
 polls AS (SELECT poll_id, row_number() OVER (ORDER BY poll_id) AS seq FROM (SELECT DISTINCT poll_id FROM file_snapshots)),
 lists AS (
     SELECT p.poll_id, p.seq,
@@ -56,5 +56,6 @@ walk AS (
             FROM walk w JOIN lists l ON l.seq = w.seq + 1
         )
     )
-)
-SELECT poll_id, decision, files, removed FROM walk"""
+)"""
+
+INCREMENTAL_PLAN_SQL = f"WITH RECURSIVE {PLAN_CTES} SELECT poll_id, decision, files, removed FROM walk"

@@ -8,6 +8,15 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet")
 
+# Values are written exactly: no white space is stripped (Spark strips it by default when
+# writing) and quotes inside values are doubled, as in RFC 4180, on both write and read.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_dataset(
     df: DataFrame,
@@ -30,7 +39,7 @@ def write_dataset(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
 
@@ -43,7 +52,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
     return text.select(
         *[
             (F.col(f.name).try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)

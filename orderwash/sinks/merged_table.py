@@ -1,0 +1,63 @@
+"""A clean table kept current by merging runs into it, one complete version per run.
+
+Each run writes a full new version under ``<table>/run_id=<id>`` and only then points the
+table's ``_current`` marker at it, so a run that fails midway leaves the previous version in
+place and readers never see half a merge. A merge reads the newest version older than its own
+run, so re-running a run rebuilds the same version: the table is unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderwash.session import _hadoop_path
+
+
+class MergedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        fs, p = _hadoop_path(self.spark, self.path)
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("run_id="):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def current_version(self) -> int | None:
+        marker = f"{self.path}/_current"
+        fs, p = _hadoop_path(self.spark, marker)
+        if not fs.exists(p):
+            return None
+        row = self.spark.read.json(marker).first()
+        return int(row["run_id"]) if row else None
+
+    def _read_version(self, run_id: int | None) -> DataFrame:
+        if run_id is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/run_id={run_id}")
+
+    def read(self) -> DataFrame:
+        """The table as of its current version."""
+        return self._read_version(self.current_version())
+
+    def merge_run(self, run_id: int, listed_paths: DataFrame, cleaned_paths: DataFrame, rows: DataFrame) -> None:
+        """Apply one run: drop paths missing from the run's listing, replace cleaned paths."""
+        older = [v for v in self._versions() if v < run_id]
+        base = self._read_version(older[-1] if older else None)
+        kept = base.join(listed_paths.select("path").distinct(), "path", "left_semi").join(
+            cleaned_paths.select("path").distinct(), "path", "left_anti"
+        )
+        merged = kept.unionByName(rows.select(*self.schema.fieldNames()))
+        merged.write.mode("overwrite").parquet(f"{self.path}/run_id={run_id}")
+        self.spark.createDataFrame([(int(run_id),)], "run_id bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.path}/_current")

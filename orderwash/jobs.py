@@ -489,3 +489,25 @@ def current_clean_orders(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     return current_rows(t.file_snapshots, t.landing_files, CleaningStages.build(normalize.typed_orders(t)))
+
+
+def incremental_retry_after_failure(spark: SparkSession, root: str, failed_poll: int | None = None) -> DataFrame:
+    """Watcher-driven runs when one run fails before it commits.
+
+    The failed run leaves no output and no saved manifest, so for the planner the failed poll
+    never happened: the next poll compares with the manifest saved before it and picks the
+    same files up again. ``failed_poll`` defaults to the first poll whose plan processes
+    files. Returns the clean rows of all committed runs, tagged with their poll; each file of
+    the failed run appears once, in the retry.
+    """
+    from orderwash.plans.incremental import run_files, runs_clean_rows
+
+    t = _tables(spark, root)
+    snapshots = t.file_snapshots
+    if failed_poll is None:
+        first = watcher.plan_decisions(snapshots).where(F.col("decision") == "process")
+        failed_poll = first.select(F.min("poll_id")).scalar()  # scalar subquery
+    survived = snapshots.where(F.col("poll_id") != F.lit(failed_poll))
+    files = run_files(survived, t.landing_files)
+    stages = CleaningStages.build(normalize.typed_orders(t.restrict_files(files)))
+    return runs_clean_rows(stages, files)

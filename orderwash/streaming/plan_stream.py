@@ -53,14 +53,14 @@ def plan_batch(spark: SparkSession, out: PlanStreamOutputs, batch: DataFrame, ba
     prior = None
     if path_exists(spark, manifest_path):
         saved = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("batch_id") < batch_id)
+        # A scalar subquery: the newest manifest saved before this batch.
         last = saved.select(F.max("batch_id")).scalar()
-        if last is not None:
-            prior = saved.where(F.col("batch_id") == last).drop("batch_id")
+        prior = saved.where(F.col("batch_id") == last).drop("batch_id")
     batch.write.mode("overwrite").parquet(out.dataset(f"_staging/batch_id={batch_id}"))
     polls = spark.read.parquet(out.dataset(f"_staging/batch_id={batch_id}"))
     decisions = watcher.plan_decisions(polls, prior)
     decisions.write.mode("overwrite").parquet(out.dataset(f"decisions/batch_id={batch_id}"))
-    last_poll = polls.select(F.max("poll_id")).scalar()
+    last_poll = polls.select(F.max("poll_id")).scalar()  # scalar subquery
     listing = watcher.listings(polls).where(F.col("poll_id") == last_poll)
     listing.write.mode("overwrite").parquet(f"{manifest_path}/batch_id={batch_id}")
 

@@ -9,18 +9,24 @@ from orderwash.contract import RULE_NAMES, broken_rules, is_valid, kept, rules
 
 
 def annotate_validity(typed: DataFrame) -> DataFrame:
-    """Add the boolean is_valid; it is never NULL, so valid and invalid partition the rows."""
-    return typed.withColumn("is_valid", is_valid())
+    """Add the boolean is_valid; it is never NULL, so valid and invalid partition the rows.
+
+    The flag is produced by a one-element generator rather than a projection. Catalyst pushes
+    a filter on a projected column down through the projection by inlining its expression,
+    which here would re-run every parser of the typed row inside the filter; a filter on a
+    generated column stays above the generator, so each row is parsed and checked once.
+    """
+    return typed.select("*", F.explode(F.array(is_valid())).alias("is_valid"))
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:
     """Typed rows that keep every column rule."""
-    return typed.where(is_valid())
+    return annotate_validity(typed).where("is_valid").drop("is_valid")
 
 
 def invalid_rows(typed: DataFrame) -> DataFrame:
     """Typed rows that break at least one rule, with their typed values and repeats kept."""
-    return typed.where(~is_valid())
+    return annotate_validity(typed).where(~F.col("is_valid")).drop("is_valid")
 
 
 def invalid_reasons(typed: DataFrame) -> DataFrame:

@@ -36,6 +36,20 @@ SCHEMAS = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A few large files, or files written as a single row group, are read by one task each;
+    CPU-heavy work on their rows (parsing every value) would then run on a handful of cores.
+    Inputs with at least as many partitions as cores - every large input - pass unchanged,
+    so no shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table stored as ``<folder>/<name>.parquet`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")

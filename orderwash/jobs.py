@@ -153,8 +153,13 @@ DEFAULT_SOURCE_NAME = "orders_20260103_0000000.csv"
 
 
 def duplicates_for_source(spark: SparkSession, root: str, name: str = DEFAULT_SOURCE_NAME) -> DataFrame:
-    """Duplicate rows of the files called ``name`` (all folders and versions)."""
-    return _stages(spark, root).duplicates.where(F.col("source_file") == F.lit(name))
+    """Duplicate rows of the files called ``name`` (all folders and versions).
+
+    The named files are chosen first, so only their lines are parsed and grouped.
+    """
+    t = _tables(spark, root)
+    named = t.restrict_files(t.landing_files.where(F.col("name") == F.lit(name)))
+    return CleaningStages.build(normalize.typed_orders(named)).duplicates
 
 
 def distinct_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -194,16 +194,18 @@ def write_run_outputs(
 def clean_files(
     spark: SparkSession,
     tables: LandingTables,
-    files: DataFrame,
+    files: DataFrame | None,
     root: str,
     run_id: str,
     run_ts: dt.datetime,
     fmt: str = "csv",
     generated_at: dt.datetime | None = None,
 ) -> RunOutputs:
-    """Clean the file versions in ``files`` (rows with a file_id) as one run under ``root``."""
+    """Clean the file versions in ``files`` (rows with a file_id) as one run under ``root``;
+    with ``files`` None, every landed file version."""
     out = RunOutputs(root.rstrip("/"), str(run_id), fmt)
-    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.staging)
+    chosen = tables if files is None else tables.restrict_files(files)
+    stages = stage_typed(spark, typed_orders(chosen), out.staging)
     write_run_outputs(stages, out, run_ts, generated_at)
     remove_own_folder(spark, out.staging)
     return out
@@ -236,7 +238,7 @@ def run_batch(
     every landed file version is processed. An empty selection writes the failed summary and
     raises :class:`EmptyInputError`; zero-byte or header-only files still make a selection."""
     if selection is None:
-        files = tables.landing_files.select("file_id")
+        files = None
     else:
         if selection.limit(1).count() == 0:
             write_failed_summary(spark, selection, root, run_id, generated_at)

@@ -35,6 +35,10 @@ def write_dataset(
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     if parts is not None:
         df = df.repartition(parts)
+    elif partition_by:
+        # Gather each output folder's rows into few tasks so it gets few files, not one per
+        # task; adaptive execution still splits a folder that holds a large share of rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

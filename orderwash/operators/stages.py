@@ -62,24 +62,19 @@ class CleaningStages:
     def file_counts(self) -> DataFrame:
         """One row per file with data lines: its raw, valid, invalid, duplicate and clean counts.
 
-        Row counts come from one aggregation of the typed rows, group counts from one
-        aggregation of the (already reduced) groups; both frames hold one row per file.
+        One pass over the typed rows: they are counted per (file, business key) - all rows and
+        valid rows - and those group counts are summed per file. A group's valid rows are its
+        duplicates when there are two or more, and a group with any valid row leaves one clean
+        row. Invalid rows with empty keys form one large group per file, which the partial
+        aggregation collapses before the shuffle.
         """
-        rows = self.annotated.groupBy("file_id", "source_file").agg(
-            F.count(F.lit(1)).alias("raw"),
-            F.count_if("is_valid").alias("valid"),
-            F.count_if(~F.col("is_valid")).alias("invalid"),
+        per_key = self.annotated.groupBy(*dedup.GROUP_COLUMNS).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if("is_valid").alias("_v")
         )
-        groups = self.groups.groupBy("file_id").agg(
-            F.sum(F.when(F.col("group_rows") > 1, F.col("group_rows")).otherwise(0)).alias("duplicate"),
-            F.count(F.lit(1)).alias("clean"),
-        )
-        return rows.join(groups, "file_id", "left").select(
-            "file_id",
-            "source_file",
-            "raw",
-            "valid",
-            "invalid",
-            F.coalesce("duplicate", F.lit(0)).cast("bigint").alias("duplicate"),
-            F.coalesce("clean", F.lit(0)).cast("bigint").alias("clean"),
+        return per_key.groupBy("file_id", "source_file").agg(
+            F.sum("_n").alias("raw"),
+            F.sum("_v").alias("valid"),
+            (F.sum("_n") - F.sum("_v")).alias("invalid"),
+            F.sum(F.when(F.col("_v") > 1, F.col("_v")).otherwise(0)).alias("duplicate"),
+            F.count_if(F.col("_v") > 0).alias("clean"),
         )

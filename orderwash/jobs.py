@@ -516,3 +516,17 @@ def incremental_retry_after_failure(spark: SparkSession, root: str, failed_poll:
     files = run_files(survived, t.landing_files)
     stages = CleaningStages.build(normalize.typed_orders(t.restrict_files(files)))
     return runs_clean_rows(stages, files)
+
+
+def invalid_rules_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rule breaks by the UTC date files arrived: files and rows per rule."""
+    t = _tables(spark, root)
+    counts = validate.rule_failure_counts(normalize.typed_orders(t))
+    return reports.invalid_rules_by_arrival_day(counts, t.landing_files)
+
+
+def path_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per rewritten path: how many versions landed, when, and how much each rewrite changed."""
+    t = _tables(spark, root)
+    changes = files.rewrite_changes(t.landing_files, CleaningStages.build(normalize.typed_orders(t)).clean)
+    return files.path_version_history(t.landing_files, changes)

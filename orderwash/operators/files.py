@@ -164,3 +164,33 @@ def rewrite_changes(landing_files: DataFrame, clean: DataFrame) -> DataFrame:
             for c in ["keys_added", "keys_removed", "keys_changed", "keys_same"]
         ],
     )
+
+
+def path_version_history(landing_files: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per path that landed more than once: versions, first and last arrival, the longest gap
+    between versions in seconds, and the clean keys its rewrites added, removed and changed."""
+    w = Window.partitionBy("path").orderBy("arrived_at", "file_id")
+    gaps = landing_files.select(
+        "path",
+        "arrived_at",
+        F.timestamp_diff("MICROSECOND", F.lag("arrived_at").over(w), F.col("arrived_at")).alias("_gap"),
+    )
+    per_path = gaps.groupBy("path").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        (F.max("_gap") / F.lit(1_000_000.0)).alias("max_gap_seconds"),
+    )
+    churn = changes.groupBy("path").agg(
+        F.sum("keys_added").alias("keys_added"),
+        F.sum("keys_removed").alias("keys_removed"),
+        F.sum("keys_changed").alias("keys_changed"),
+    )
+    return per_path.where(F.col("versions") >= 2).join(churn, "path", "left").select(
+        "path",
+        "versions",
+        "first_arrival",
+        "last_arrival",
+        "max_gap_seconds",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("keys_added", "keys_removed", "keys_changed")],
+    )

@@ -71,3 +71,17 @@ SELECT p.path, p.old_file_id, p.new_file_id,
     (SELECT count(*) FROM clean n JOIN clean o ON {_KEYJ}
         WHERE n.file_id = p.new_file_id AND o.file_id = p.old_file_id AND ({_NK})) AS keys_same
 FROM pairs p"""
+
+PATH_VERSION_HISTORY_SQL = f"""
+WITH changes AS ({REWRITE_CHANGES_SQL}),
+gaps AS (
+    SELECT path, arrived_at,
+        epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER (PARTITION BY path ORDER BY arrived_at, file_id)) AS gap
+    FROM landing_files
+)
+SELECT g.path, count(*) AS versions, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+    max(gap) / 1e6 AS max_gap_seconds,
+    coalesce((SELECT sum(keys_added) FROM changes c WHERE c.path = g.path), 0)::BIGINT AS keys_added,
+    coalesce((SELECT sum(keys_removed) FROM changes c WHERE c.path = g.path), 0)::BIGINT AS keys_removed,
+    coalesce((SELECT sum(keys_changed) FROM changes c WHERE c.path = g.path), 0)::BIGINT AS keys_changed
+FROM gaps g GROUP BY g.path HAVING count(*) >= 2"""

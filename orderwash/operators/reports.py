@@ -193,3 +193,16 @@ def null_profile(text_rows: DataFrame) -> DataFrame:
     return stacked.select(
         "file_id", "source_file", "p.column_name", "rows", "p.null_values", "p.blank_values"
     )
+
+
+def invalid_rules_by_arrival_day(rule_counts: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per UTC arrival date and rule: files with at least one row breaking it, and those rows.
+
+    A feed that starts breaking one rule shows up as a jump in that rule's daily rows.
+    """
+    arrivals = landing_files.select("file_id", F.to_date("arrived_at").alias("arrival_date"))
+    return (
+        rule_counts.join(arrivals, "file_id")
+        .groupBy("arrival_date", "rule")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
+    )

@@ -251,3 +251,7 @@ SELECT row_id, file_id, line_no, {_COLS}, NULL::VARCHAR AS id, NULL::VARCHAR AS
     NULL::VARCHAR AS amount, NULL::VARCHAR[] AS fields FROM order_rows
 UNION ALL SELECT row_id, file_id, line_no, {", ".join(f"NULL::VARCHAR AS {c}" for c in _C)}, id, name, amount, NULL FROM short_rows
 UNION ALL SELECT row_id, file_id, line_no, {", ".join(f"NULL::VARCHAR AS {c}" for c in _C)}, NULL, NULL, NULL, fields FROM loose_rows"""
+
+INVALID_RULES_BY_ARRIVAL_DAY_SQL = f"""
+SELECT CAST(l.arrived_at AS DATE) AS arrival_date, r.rule, count(*) AS files, sum(r.rows) AS rows
+FROM ({RULE_FAILURE_COUNTS_SQL}) r JOIN landing_files l USING (file_id) GROUP BY 1, 2"""

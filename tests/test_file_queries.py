@@ -19,6 +19,7 @@ CASES = {
     "source_file_names": files_sql.SOURCE_FILE_NAMES_SQL,
     "file_copies": files_sql.FILE_COPIES_SQL,
     "rewrite_changes": files_sql.REWRITE_CHANGES_SQL,
+    "path_version_history": files_sql.PATH_VERSION_HISTORY_SQL,
     "changed_files": watcher_sql.CHANGED_FILES_SQL,
     "removed_files": watcher_sql.REMOVED_FILES_SQL,
     "incremental_plan": watcher_sql.INCREMENTAL_PLAN_SQL,

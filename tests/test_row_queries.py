@@ -35,6 +35,7 @@ CASES = {
     "cast_numerics": typed_sql.CAST_NUMERICS_SQL,
     "parse_raw_lines": typed_sql.PARSE_RAW_LINES_SQL,
     "union_by_name": typed_sql.UNION_BY_NAME_SQL,
+    "invalid_rules_by_arrival_day": typed_sql.INVALID_RULES_BY_ARRIVAL_DAY_SQL,
 }
 
 

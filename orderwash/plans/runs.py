@@ -286,7 +286,7 @@ def replay_watcher(
     saved = watcher.listings(snapshots).join(
         plan.where(F.col("decision") != "skip").select("poll_id"), "poll_id", "left_semi"
     )
-    saved.write.mode("overwrite").partitionBy("poll_id").parquet(out.dataset("manifest"))
+    write_dataset(saved, out.dataset("manifest"), "parquet", partition_by=["poll_id"])
 
     files = incremental.run_files(snapshots, tables.landing_files, plan)
     stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.dataset("_staging"))
@@ -302,6 +302,8 @@ def replay_watcher(
     counts = runs.join(stages.file_counts(), "file_id")
     per_file = reports.source_quality_report(counts, "", generated_at).drop("run_id")
     per_file = per_file.join(counts.select("file_id", "run_id"), "file_id")
-    per_file.write.mode("overwrite").partitionBy("run_id").json(out.dataset("reports/per_input"))
+    per_file.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").json(
+        out.dataset("reports/per_input")
+    )
     remove_own_folder(spark, out.dataset("_staging"))
     return out

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
 
 from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
 from orderwash.functions import parsing
@@ -325,15 +324,6 @@ def _run_root(spark: SparkSession, purpose: str) -> str:
     return scratch_folder(spark, purpose)
 
 
-def _clean_schema():
-    from pyspark.sql.types import StructField, StructType, TimestampNTZType
-
-    from orderwash.contract import TYPED_SCHEMA
-
-    base = [StructField("file_id", LongType()), StructField("line_no", IntegerType()), StructField("source_file", StringType())]
-    return StructType(base + list(TYPED_SCHEMA.fields) + [StructField("processing_timestamp", TimestampNTZType())])
-
-
 def clean_orders(
     spark: SparkSession,
     root: str,
@@ -385,7 +375,9 @@ def csv_sink(
 
     folder = folder or _run_root(spark, "csv_sink")
     write_csv_dataset(stamp(_stages(spark, root).clean, run_ts), folder, parts)
-    return read_dataset(spark, folder, _clean_schema(), "csv")
+    from orderwash.plans.runs import STAMPED_SCHEMA
+
+    return read_dataset(spark, folder, STAMPED_SCHEMA, "csv")
 
 
 def duplicates_by_source_sink(

@@ -1,18 +1,23 @@
 """A clean table kept current by merging runs into it, one complete version per run.
 
-Each run writes a full new version under ``<table>/run_id=<id>`` and only then points the
-table's ``_current`` marker at it, so a run that fails midway leaves the previous version in
-place and readers never see half a merge. A merge reads the newest version older than its own
-run, so re-running a run rebuilds the same version: the table is unchanged.
+Each merge writes a full new version into a folder of its own that is never modified
+afterwards, records it in the table's log under its run id, and only then points the
+``_current`` marker at it. A run that fails midway leaves the previous version current, and a
+reader never sees files change under it. A merge starts from the version logged for the newest
+run older than its own, so re-running a run rebuilds the same rows: the table is unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwash.session import _hadoop_path
+from orderwash.session import path_exists
+
+LOG_SCHEMA = "run_id bigint, folder string"
 
 
 class MergedTable:
@@ -21,43 +26,46 @@ class MergedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> list[int]:
-        fs, p = _hadoop_path(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("run_id="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_log"
 
-    def current_version(self) -> int | None:
+    def _folder_before(self, run_id: int) -> str | None:
+        """Folder of the version logged for the newest run older than ``run_id``."""
+        if not path_exists(self.spark, self._log_path):
+            return None
+        log = self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
+        row = log.where(F.col("run_id") < run_id).orderBy(F.col("run_id").desc()).select("folder").first()
+        return row["folder"] if row else None
+
+    def _marker(self):
         marker = f"{self.path}/_current"
-        fs, p = _hadoop_path(self.spark, marker)
-        if not fs.exists(p):
+        if not path_exists(self.spark, marker):
             return None
-        row = self.spark.read.json(marker).first()
-        return int(row["run_id"]) if row else None
+        return self.spark.read.schema(LOG_SCHEMA).json(marker).first()
+
+    def current_version(self) -> int | None:
+        row = self._marker()
+        return None if row is None else int(row["run_id"])
 
-    def _read_version(self, run_id: int | None) -> DataFrame:
-        if run_id is None:
+    def _read_folder(self, folder: str | None) -> DataFrame:
+        if folder is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/run_id={run_id}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of its current version."""
-        return self._read_version(self.current_version())
+        row = self._marker()
+        return self._read_folder(None if row is None else row["folder"])
 
     def merge_run(self, run_id: int, listed_paths: DataFrame, cleaned_paths: DataFrame, rows: DataFrame) -> None:
         """Apply one run: drop paths missing from the run's listing, replace cleaned paths."""
-        older = [v for v in self._versions() if v < run_id]
-        base = self._read_version(older[-1] if older else None)
+        base = self._read_folder(self._folder_before(run_id))
         kept = base.join(listed_paths.select("path").distinct(), "path", "left_semi").join(
             cleaned_paths.select("path").distinct(), "path", "left_anti"
         )
-        merged = kept.unionByName(rows.select(*self.schema.fieldNames()))
-        merged.write.mode("overwrite").parquet(f"{self.path}/run_id={run_id}")
-        self.spark.createDataFrame([(int(run_id),)], "run_id bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.path}/_current")
+        folder = f"{self.path}/v{int(run_id)}-{uuid.uuid4().hex}"
+        kept.unionByName(rows.select(*self.schema.fieldNames())).write.parquet(folder)
+        entry = self.spark.createDataFrame([(int(run_id), folder)], LOG_SCHEMA).coalesce(1)
+        entry.write.mode("overwrite").json(f"{self._log_path}/run_id={int(run_id)}")
+        entry.write.mode("overwrite").json(f"{self.path}/_current")

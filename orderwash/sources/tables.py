@@ -9,10 +9,7 @@ to infer them; Catalyst prunes columns and pushes filters into each Parquet scan
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderwash.contract import CANONICAL_COLUMNS
 
@@ -93,7 +90,3 @@ class LandingTables:
             for name in ("landing_files", "order_rows", "short_rows", "loose_rows", "raw_lines")
         }
         return LandingTables(self._spark, self._folder, file_snapshots=self.file_snapshots, **frames)
-
-    @cached_property
-    def file_names(self) -> DataFrame:
-        return self.landing_files.select("file_id", F.col("name"))

@@ -1,0 +1,47 @@
+"""Run-by-run merges into the versioned clean table equal the table computed from the history."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from orderwash.operators.normalize import typed_orders
+from orderwash.operators.stages import CleaningStages
+from orderwash.plans import incremental, watcher
+from orderwash.sinks.merged_table import MergedTable
+from orderwash.sources.tables import LandingTables
+
+
+def test_sequential_merges_match_history(spark, sf0001, tmp_path):
+    t = LandingTables.load(spark, sf0001)
+    snapshots = t.file_snapshots
+    stages = CleaningStages.build(typed_orders(t))
+    plan = watcher.plan_decisions(snapshots).cache()
+    files = incremental.run_files(snapshots, t.landing_files, plan).cache()
+    expected = incremental.current_rows(snapshots, t.landing_files, stages, plan)
+    rows = incremental.runs_clean_rows(stages, files).join(
+        files.select("poll_id", "file_id", "path"), ["poll_id", "file_id"]
+    ).select(*expected.columns)
+    listing = watcher.listings(snapshots)
+    table = MergedTable(spark, str(tmp_path / "current"), expected.schema)
+    run_ids = [r[0] for r in incremental.run_polls(snapshots, plan).select("poll_id").orderBy("poll_id").collect()]
+    assert run_ids
+    for run_id in run_ids:
+        table.merge_run(
+            run_id,
+            listing.where(F.col("poll_id") == run_id),
+            files.where(F.col("poll_id") == run_id),
+            rows.where(F.col("poll_id") == run_id),
+        )
+    merged = table.read()
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+
+    last = run_ids[-1]
+    table.merge_run(
+        last,
+        listing.where(F.col("poll_id") == last),
+        files.where(F.col("poll_id") == last),
+        rows.where(F.col("poll_id") == last),
+    )
+    again = table.read()
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+    assert table.current_version() == last

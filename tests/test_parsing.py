@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderwash.contract import broken_rules, is_valid
 from orderwash.functions.names import slug

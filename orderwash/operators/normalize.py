@@ -14,7 +14,7 @@ from orderwash.functions.parsing import (
     trim_spaces,
 )
 from orderwash.operators.layouts import canonical_text, with_source_file
-from orderwash.sources.tables import LandingTables, spread_thin_scan
+from orderwash.sources.tables import LandingTables
 
 ROW_ID = ["file_id", "line_no"]
 
@@ -45,10 +45,10 @@ def typed_rows(text_rows: DataFrame) -> DataFrame:
 def typed_orders(tables: LandingTables) -> DataFrame:
     """Every data line of every landed file as file_id, line_no, source_file and 20 typed columns."""
     text = canonical_text(
-        spread_thin_scan(tables.order_rows),
+        tables.spread("order_rows"),
         tables.short_rows,
         tables.loose_rows,
-        spread_thin_scan(tables.raw_lines),
+        tables.spread("raw_lines"),
     )
     return with_source_file(typed_rows(text), tables.landing_files).select(
         *ROW_ID, "source_file", *CANONICAL_COLUMNS

@@ -82,7 +82,10 @@ class Watcher:
         fs, p = _hadoop_path(self.spark, pending)
         target = _hadoop_path(self.spark, f"{self.root}/runs/{run_id}")[1]
         if fs.exists(target):
-            fs.delete(target, True)
+            # The run was committed before (a repeated tick): keep that output and drop the
+            # copy this tick just wrote.
+            fs.delete(p, True)
+            return
         fs.mkdirs(target.getParent())
         fs.rename(p, target)
 

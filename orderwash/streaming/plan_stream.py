@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwash.plans import watcher
-from orderwash.session import path_exists
+from orderwash.session import path_exists, remove_own_folder
 from orderwash.sources.tables import SCHEMAS
 
 MANIFEST_SCHEMA = "poll_id bigint, path string, modified_at timestamp_ntz, created_at timestamp_ntz, size_bytes bigint, batch_id bigint"
@@ -63,6 +63,7 @@ def plan_batch(spark: SparkSession, out: PlanStreamOutputs, batch: DataFrame, ba
     last_poll = polls.select(F.max("poll_id")).scalar()  # scalar subquery
     listing = watcher.listings(polls).where(F.col("poll_id") == last_poll)
     listing.write.mode("overwrite").parquet(f"{manifest_path}/batch_id={batch_id}")
+    remove_own_folder(spark, out.dataset(f"_staging/batch_id={batch_id}"))
 
 
 def start_plan_stream(

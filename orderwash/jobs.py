@@ -274,9 +274,17 @@ def file_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rewrite_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Per rewritten path, how each version's clean keys differ from the version before."""
+    """Per rewritten path, how each version's clean keys differ from the version before.
+
+    Only versions of rewritten paths are parsed: the other files cannot take part.
+    """
     t = _tables(spark, root)
-    return files.rewrite_changes(t.landing_files, CleaningStages.build(normalize.typed_orders(t)).clean)
+    pairs = files.version_pairs(t.landing_files)
+    versions = pairs.select(F.col("old_file_id").alias("file_id")).union(
+        pairs.select(F.col("new_file_id").alias("file_id"))
+    )
+    rewritten = t.restrict_files(versions)
+    return files.rewrite_changes(t.landing_files, CleaningStages.build(normalize.typed_orders(rewritten)).clean)
 
 
 # Watcher --------------------------------------------------------------------------------------
@@ -481,11 +489,17 @@ def clean_orders_incremental(spark: SparkSession, root: str, output_root: str |
 
 
 def current_clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table after merging every watcher-driven run in poll order."""
-    from orderwash.plans.incremental import current_rows
+    """The clean table after merging every watcher-driven run in poll order.
+
+    Only files some run cleaned are parsed.
+    """
+    from orderwash.plans.incremental import current_rows, run_files
 
     t = _tables(spark, root)
-    return current_rows(t.file_snapshots, t.landing_files, CleaningStages.build(normalize.typed_orders(t)))
+    plan = watcher.plan_decisions(t.file_snapshots)
+    cleaned = t.restrict_files(run_files(t.file_snapshots, t.landing_files, plan))
+    stages = CleaningStages.build(normalize.typed_orders(cleaned))
+    return current_rows(t.file_snapshots, t.landing_files, stages, plan)
 
 
 def incremental_retry_after_failure(spark: SparkSession, root: str, failed_poll: int | None = None) -> DataFrame:
@@ -520,5 +534,4 @@ def invalid_rules_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
 def path_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Per rewritten path: how many versions landed, when, and how much each rewrite changed."""
     t = _tables(spark, root)
-    changes = files.rewrite_changes(t.landing_files, CleaningStages.build(normalize.typed_orders(t)).clean)
-    return files.path_version_history(t.landing_files, changes)
+    return files.path_version_history(t.landing_files, rewrite_changes(spark, root))

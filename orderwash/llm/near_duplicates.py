@@ -31,6 +31,8 @@ TREES = 10
 DEPTHS = (2, 4, 6)
 #: Nodes of up to so many sets are compared exhaustively.
 LEAF = 64
+#: Nodes that stay larger are compared in blocks of about so many sets.
+BLOCK = 256
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +146,8 @@ def _compare(threshold: int, width: int):
                 group = group_sets(np.split(hashes, cuts[1:-1]), probes, threshold)
                 least = np.full(len(ids), np.iinfo(np.int64).max)
                 np.minimum.at(least, group, ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[group])], ["a", "b"])
+                linked = least[group] != ids
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(least[group][linked])], ["a", "b"])
 
     return compare
 
@@ -152,7 +155,7 @@ def _compare(threshold: int, width: int):
 def _links(leaves: DataFrame, texts: DataFrame, threshold: int, width: int) -> DataFrame:
     """Compare the sets of each leaf, given as rows `leaf, id, probe`."""
     full = leaves.join(texts, "id").groupBy("leaf").agg(F.collect_list(F.struct("id", "probe", "text")).alias("members"))
-    return full.select("members").mapInArrow(_compare(threshold, width), "a long, b long").where("a <> b")
+    return full.select("members").mapInArrow(_compare(threshold, width), "a long, b long")
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, width: int = 5) -> Dat
 
 def _link_large(rows: DataFrame, links: DataFrame, texts: DataFrame, threshold: int, width: int) -> DataFrame:
     """Add the links within nodes too large for one comparison, given as rows `node, id, size`."""
-    blocks = F.ceil(F.col("size") / LEAF).cast("int")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id", "node"), blocks).cast("int")
     rows = staged(rows.distinct().withColumn("blocks", blocks).withColumn("block", own), "large")
     leaf = F.struct(F.col("node").alias("leaf"), "block", F.col("part").cast("int").alias("part"))
@@ -225,7 +228,7 @@ def _link_large(rows: DataFrame, links: DataFrame, texts: DataFrame, threshold:
     found = rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     most = found.groupBy("node", "component").count().groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     outside = found.join(most, "node").where("component <> main").select("node", "id", "blocks")
-    counts = outside.groupBy("node").agg(F.ceil(F.count("*") / LEAF).alias("parts"))
+    counts = outside.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     outside = outside.join(counts, "node").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     outside = staged(outside.drop("parts"), "outside")
     probes = outside.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -63,6 +63,14 @@ class Words:
     hash: np.ndarray
     row: np.ndarray
     counts: np.ndarray
+    sums: np.ndarray
+    inverses: np.ndarray
+
+    def heads(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and hash of the first `size` bytes of each longer word."""
+        longer = np.flatnonzero(self.end - self.start > size)
+        start = self.start[longer]
+        return self.row[longer], mix((self.sums[start + size] - self.sums[start]) * self.inverses[start] + np.uint64(size))
 
     @property
     def rows(self) -> int:
@@ -101,7 +109,7 @@ def find_words(texts: pa.Array, table: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(table[data] * powers[: len(data)], out=sums[1:])
     row = np.repeat(np.arange(len(texts)), counts := np.diff(np.searchsorted(start, offsets)))
-    return Words(data, offsets, start, end, mix((sums[end] - sums[start]) * inverses[start]), row, counts)
+    return Words(data, offsets, start, end, mix((sums[end] - sums[start]) * inverses[start]), row, counts, sums, inverses)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

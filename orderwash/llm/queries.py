@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwash.llm.contamination import find_leaks
+from orderwash.llm.grades import grade_documents
+from orderwash.llm.language import identify_language
 from orderwash.llm.line_dedup import drop_repeated_lines
 from orderwash.llm.near_duplicates import near_duplicates
 from orderwash.llm.packing import pack
+from orderwash.llm.personal_data import KINDS, find_personal_data
 from orderwash.llm.repetition import repetition_rules
 from orderwash.llm.shuffle import shuffle_into_shards
+from orderwash.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Documents that models don't learn from, so that their quality can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, _table(spark, folder, "labels").where(~_held_out(5, 0)))
+    predicted = (F.col("toxicity") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest language of each document. A quarter of the documents is held out."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(docs.select("doc_id", "text"), docs.where(~_held_out(4, 2)).select("text", "lang"))
+    language = F.coalesce("language.best", F.lit("und")).alias("lang_pred")
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), language, "language.score", "language.accepted")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles or more."""
     return near_duplicates(_table(spark, folder, "documents"), threshold=85, width=3)
@@ -37,6 +62,25 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    place = lambda span: F.array_position(F.array(*map(F.lit, KINDS)), span["kind"])
+    ordered = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(x["begin"], place(x), x["kind"], x["end"])))
+    listed = lambda spans: F.array_join(F.transform(ordered(spans), lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+    counts = [F.size(F.filter("personal.base", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    both = F.concat("personal.base", "personal.added")
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("personal.base")), 256).alias("base_sha256"), listed(both).alias("spans"))
+
+
+def expected_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The grade that each document can expect: 0 poor, 1 well written but toxic, 2 good."""
+    marks = _table(spark, folder, "labels")
+    grade = F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return grade_documents(docs, marks.select("doc_id", grade.alias("grade")), good=2).drop("text")
+
+
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's symbols, repeated lines and repeated passages, and whether to keep it."""
     return repetition_rules(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "quality.*")

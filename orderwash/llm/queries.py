@@ -68,7 +68,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     place = lambda span: F.array_position(F.array(*map(F.lit, KINDS)), span["kind"])
     ordered = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(x["begin"], place(x), x["kind"], x["end"])))
     listed = lambda spans: F.array_join(F.transform(ordered(spans), lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
-    counts = [F.size(F.filter("personal.base", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter("personal.base", lambda x: x["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
     both = F.concat("personal.base", "personal.added")
     return found.select("doc_id", *counts, F.sha2(listed(F.col("personal.base")), 256).alias("base_sha256"), listed(both).alias("spans"))
 

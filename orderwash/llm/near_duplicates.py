@@ -197,15 +197,20 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, width: int = 5) -> Dat
             step = len(DEPTHS)
             paths = F.expr(f"transform(sequence(0, int(size(deep) / {step}) - 1), i -> struct(deep[i * {step} + {depth}] as node, deep[i * {step} + {depth + 1}] as next))")
             walks = sets.select("id", F.explode(F.array_distinct(paths)).alias("path")).select("id", "path.*")
-            rows = walks.join(large, "node").select("id", F.col("next").alias("node")).distinct()
+            rows = staged(walks.join(large, "node").select("id", F.col("next").alias("node")).distinct(), "walks")
     small = leaves[0]
     for more in leaves[1:]:
         small = small.union(more)
     # Most groups meet in every tree; each is compared once.
     small = small.distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
-    links = _links(small.withColumn("probe", F.lit(True)), docs, threshold, width)
+    small = staged(small.withColumn("probe", F.lit(True)), "leaves")
+    last = rows.join(large, "node").select("node", "id", "size")
+    # The list of ids grows with the table, so it isn't sent to all machines. Texts move once.
+    met = small.select("id").union(last.select("id")).distinct().hint("merge")
+    texts = staged(docs.join(met, "id", "left_semi"), "texts")
+    links = _links(small, texts, threshold, width)
     if not large.isEmpty():
-        links = _link_large(rows.join(large, "node"), links, docs, threshold, width)
+        links = _link_large(last, links, texts, threshold, width)
     reached = components(links)
 
     members = sets.join(reached, "id", "left").select(*equal, F.coalesce("component", "id").alias("component_id"))
@@ -244,5 +249,5 @@ def keep_one_of_each(docs: DataFrame, threshold: int = 80, width: int = 5) -> Da
     See `near_duplicates`. Returns the columns of `docs`. Rows that repeat a doc_id stay or go together,
     and rows without one stay.
     """
-    gone = near_duplicates(docs, threshold, width).where("not kept").select("doc_id")
+    gone = near_duplicates(docs, threshold, width).where("not kept").select("doc_id").hint("merge")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

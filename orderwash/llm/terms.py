@@ -22,7 +22,7 @@ def sample_classes(rows: DataFrame, label: str, per_class: int, key: str) -> Dat
     """
     shares = rows.where(F.col(label).isNotNull()).groupBy(label).agg((F.lit(per_class) / F.count("*")).alias("_share"))
     picked = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.col("_share") * 1_000_000
-    return rows.join(shares, label).where(picked).drop("_share")
+    return rows.join(F.broadcast(shares), label).where(picked).drop("_share")
 
 
 def labelled_terms(docs: DataFrame, labels: DataFrame, find: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

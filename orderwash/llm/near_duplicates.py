@@ -88,7 +88,8 @@ def _profile(threshold: int, width: int):
             counts = np.diff(cuts)
             full = np.flatnonzero(counts)
             a, b = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
-            top, deep = [[]] * len(counts), [[]] * len(counts)
+            none = np.zeros(0, np.int64)
+            top, deep = [none] * len(counts), [none] * len(counts)
             if len(full):
                 begins = cuts[full]
                 a[full] = np.add.reduceat(mix(hashes), begins).view(np.int64)
@@ -106,7 +107,7 @@ def _profile(threshold: int, width: int):
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
-    flat = np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
+    flat = np.concatenate([np.zeros(0, np.int64), *rows])
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(flat))
 
 

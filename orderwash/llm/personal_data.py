@@ -122,18 +122,29 @@ class SkipChainField:
         }
 
     def learn(self, graph: Graph, labels: np.ndarray, steps: int = 150, decay: float = 1e-4) -> None:
-        """Maximise the pseudo-likelihood: each token's label given those of its neighbours."""
+        """Maximise the pseudo-likelihood: each token's label given those of its neighbours.
+
+        A token without a label that is like one with a label may well be what the patterns missed, so
+        neither it nor the rest of its chain counts.
+        """
         if not len(labels):
             return
         features, truth = np.array(graph.features), np.eye(_LABELS)[labels]
-        chain, skip = _pairs(graph.chain), _pairs(graph.skip)
+        chain, skip, sure = _pairs(graph.chain), _pairs(graph.skip), np.ones(len(labels), bool)
+        for edges in (skip, skip[::-1, ::-1]):  # onwards and back, as edges join the nearest alike
+            for a, b in edges.tolist():
+                sure[b] &= labels[b] > 0 or (labels[a] == 0 and sure[a])
+        for edges in (chain, chain[::-1, ::-1]):
+            for a, b in edges.tolist():
+                sure[b] &= labels[b] > 0 or labels[a] > 0 or sure[a]
+        chain, skip = chain[sure[chain].all(axis=1)], skip[sure[skip].all(axis=1)]
         adam = Adam(self.parameters, 0.1)
         for _ in range(steps):
             scores = self.parameters["looks"][features].sum(axis=1)
             for edges, name in ((chain, "beside"), (skip, "alike")):
                 np.add.at(scores, edges[:, 1], self.parameters[name][labels[edges[:, 0]]])
                 np.add.at(scores, edges[:, 0], self.parameters[name].T[labels[edges[:, 1]]])
-            error = (_softmax(scores) - truth) / len(labels)
+            error = (_softmax(scores) - truth) * sure[:, None] / len(labels)
             slopes = {"looks": np.zeros_like(self.parameters["looks"])}
             for column in features.T:
                 np.add.at(slopes["looks"], column, error)

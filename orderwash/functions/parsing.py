@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All end with \z: $ would also match before a final line break.
 # A decimal number with an optional sign, fraction and exponent: '1', '-2.', '.5', '1e3'.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal number or a special value: NaN, Inf, Infinity, any case, optionally signed.
-_NUMBER = _DECIMAL + r"|^[+-]?(?i:nan|inf|infinity)$"
+_NUMBER = _DECIMAL + r"|^[+-]?(?i:nan|inf|infinity)\z"
 # A plain decimal without exponent, the only shape a quantity may take.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # yyyy-MM-dd with exactly four, two and two digits.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -42,10 +43,10 @@ def parse_double(c: Column | str) -> Column:
     """A decimal number, or NaN / Inf / Infinity in any case with an optional sign, else NULL.
 
     The pattern admits exactly these shapes; Spark's cast then reads them, special values
-    included, except a negative NaN, which is mapped to NaN first.
+    included, except a signed NaN, which is mapped to NaN first.
     """
     c = _col(c)
-    text = F.when(F.lower(c) == "-nan", F.lit("nan")).otherwise(c)
+    text = F.when(F.lower(c).isin("-nan", "+nan"), F.lit("nan")).otherwise(c)
     return F.when(c.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -69,8 +70,9 @@ def parse_quantity(c: Column | str) -> Column:
 
 
 # One CSV field after a comma: a quoted field that ends at a comma or the end of the line, with
-# doubled quotes inside, or any run of characters other than a comma.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# doubled quotes inside, or any run of characters other than a comma. The possessive repeats never
+# step back, so the depth of the matcher's stack doesn't grow with the field.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -79,12 +81,12 @@ def csv_fields(line: Column | str) -> Column:
     A trailing carriage return belongs to the line ending. Quoted fields lose their quotes and
     read doubled quotes as one. Empty fields, quoted or not, are NULL.
     """
-    line = F.regexp_replace(_col(line), "\r$", "")
+    line = F.regexp_replace(_col(line), r"\r\z", "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")
+        inner = F.regexp_replace(F.substring(f, 2, 1 << 30), r'"\z', "")
         value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
         return F.nullif(value, F.lit(""))
 

@@ -51,17 +51,27 @@ def header_layouts(landing_files: DataFrame) -> DataFrame:
     )
 
 
-def with_source_file(rows: DataFrame, landing_files: DataFrame) -> DataFrame:
-    """Tag rows with their file's name; rows of unknown files get 'unknown.csv'.
+# Tasks that the lines of one file are spread over when its name or header is joined.
+FILE_PARTS = 16
+
+
+def join_files(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join data lines with one row per file on ``file_id``.
 
-    landing_files holds one small row per file, so the join side is tiny next to the data
-    lines; Spark broadcasts it when its size statistics allow and adaptive execution can still
-    switch strategy at run time.
+    Files differ a lot in size, so the lines of a file are spread over several parts, each joined with
+    its own copy of the file's row. A join by file alone would put a whole file into one task, and
+    later groupings by file and key would keep it there.
     """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1)))
+    lines = lines.withColumn("_part", F.pmod(F.col("line_no"), F.lit(FILE_PARTS)))
+    return lines.join(files.withColumn("_part", parts), ["file_id", "_part"], how).drop("_part")
+
+
+def with_source_file(rows: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Tag rows with their file's name; rows of unknown files get 'unknown.csv'."""
     names = landing_files.select("file_id", F.col("name").alias("_name"))
-    return rows.join(names, "file_id", "left").withColumn(
-        "source_file", F.coalesce(F.col("_name"), F.lit(UNKNOWN_SOURCE))
-    ).drop("_name")
+    source = F.coalesce(F.col("_name"), F.lit(UNKNOWN_SOURCE))
+    return join_files(rows, names, "left").withColumn("source_file", source).drop("_name")
 
 
 def _text_frame(df: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -130,7 +140,7 @@ def parse_raw_lines(raw_lines: DataFrame) -> DataFrame:
         return F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos))
 
     return _text_frame(
-        lines.join(headers, "file_id"), {c: field(c) for c in CANONICAL_COLUMNS}
+        join_files(lines, headers), {c: field(c) for c in CANONICAL_COLUMNS}
     )
 
 

@@ -45,10 +45,10 @@ def typed_rows(text_rows: DataFrame) -> DataFrame:
 def typed_orders(tables: LandingTables) -> DataFrame:
     """Every data line of every landed file as file_id, line_no, source_file and 20 typed columns."""
     text = canonical_text(
-        tables.spread("order_rows"),
+        tables.order_rows,
         tables.short_rows,
         tables.loose_rows,
-        tables.spread("raw_lines"),
+        tables.raw_lines,
     )
     return with_source_file(typed_rows(text), tables.landing_files).select(
         *ROW_ID, "source_file", *CANONICAL_COLUMNS

@@ -33,22 +33,6 @@ SCHEMAS = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def spread_thin_scan(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows read by a scan that yields fewer partitions than the cluster has cores.
-
-    A few large files, or files written as a single row group, are read by one task each;
-    CPU-heavy work on their rows (parsing every value) would then run on a handful of cores.
-    Inputs with at least as many partitions as cores - every large input - pass unchanged, so
-    no shuffle is added where the scan is already parallel. The partitions are counted on
-    ``scan``, a plain file scan (``df`` itself when omitted): counting them only plans the
-    scan, whereas counting on a plan with joins would make adaptive execution run its stages.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table stored as ``<folder>/<name>.parquet`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -66,16 +50,6 @@ class LandingTables:
     def load(cls, spark: SparkSession, folder: str) -> "LandingTables":
         return cls(spark, folder)
 
-    def scan(self, name: str) -> DataFrame:
-        """The plain scan of a table, before any restriction applied to this handle."""
-        if self._folder is None:
-            return self.table(name)
-        return read_table(self._spark, self._folder, name)
-
-    def spread(self, name: str) -> DataFrame:
-        """The table, spread over the cluster's cores when its scan is thin."""
-        return spread_thin_scan(self.table(name), self.scan(name))
-
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._folder is None:

@@ -121,3 +121,17 @@ def test_golden_shapes(spark):
         "simple_demo_3col.csv": (27, 25, 21, 2, 6),
         "ad_hoc_insert_test.csv": (3, 0, 0, 3, 0),
     }
+
+
+def test_lines_of_one_file_are_spread_before_grouping(spark, sf0001):
+    """Without broadcasts, neither the join with file names nor the grouping keeps a file in one task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _stages(spark, sf0001).groups._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line]
+    assert any("order_id" in line for line in exchanges)
+    # What remains is the aggregation of one header per file.
+    assert sum("order_id" not in line and "_part" not in line for line in exchanges) <= 1

@@ -15,11 +15,13 @@ MONEY = [
     ("$1,234.50", 1234.5), ("1e3", 1000.0), ("NaN", "nan"), ("-nan", "nan"), ("Infinity", math.inf),
     ("-inf", -math.inf), ("(5)", None), ("", None), ("  12 ", 12.0), ("oops", None), ("USD 40", None),
     ("12..5", None), ("n/a", None), ("1d", None), ("\t5", None), (".5", 0.5), ("5.", 5.0), (None, None),
+    ("+nan", "nan"), ("+NaN", "nan"), ("5\r", None), ("5\n", None), ("nan\n", None),
 ]
 QUANTITY = [
     ("0", 0), ("0.9", 0), ("2.0", 2), ("2.7", 2), ("+3", 3), ("1e2", None), ("1,000", None),
     ("2147483648", None), ("2147483647", 2147483647), ("-2147483648", -2147483648), ("-3", -3),
     ("-0.5", 0), (".7", 0), ("two", None), ("", None), ("00000000000000000000000005", 5),
+    ("5\n", None), ("5\r", None),
 ]
 DATES = [
     ("2026-02-30", None), ("2026-3-1", None), ("2026-03-01", dt.date(2026, 3, 1)),
@@ -80,3 +82,10 @@ def test_rules_bounds_and_nan(spark):
     for (_, reasons), row in zip(cases, df.collect()):
         assert row["r"] == reasons
         assert row["v"] == (not reasons)
+
+
+def test_csv_fields_of_a_megabyte(spark):
+    long, quotes = "x" * 1_000_000, '"' * 300_000
+    line = f'a,"{long}",b,"{quotes.replace(chr(34), chr(34) * 2)}"'
+    got = spark.createDataFrame([(line,)], "s string").select(csv_fields("s")).first()[0]
+    assert got == ["a", long, "b", quotes]

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
 from orderwash.functions import parsing
@@ -339,12 +340,19 @@ def clean_orders(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     fmt: str = "parquet",
     output_root: str | None = None,
+    input_files: str | None = None,
+    input_glob: str | None = None,
 ) -> DataFrame:
-    """Batch run over every landed file version: writes the run's datasets and reports under
+    """Batch run over every landed file version, or over those that ``input_files`` or
+    ``input_glob`` choose (see select_inputs): writes the run's datasets and reports under
     ``output_root`` (a new shared scratch folder by default) and returns its clean rows."""
     from orderwash.plans.runs import run_batch
+    from orderwash.sources.inputs import select_inputs as select
 
-    out = run_batch(spark, _tables(spark, root), output_root or _run_root(spark, "clean_orders"), run_id, run_ts, fmt=fmt)
+    t = _tables(spark, root)
+    chosen = select(spark, t.landing_files, input_files, input_glob) if input_files or input_glob else None
+    out_root = output_root or _run_root(spark, "clean_orders")
+    out = run_batch(spark, t, out_root, run_id, run_ts, selection=chosen, fmt=fmt)
     return out.read_clean(spark)
 
 
@@ -453,8 +461,6 @@ def empty_input_report(
 
 
 def failed_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-
     return StructType(
         [StructField("run_id", StringType()), StructField("status", StringType()), StructField("reason", StringType())]
         + [StructField(c, LongType()) for c in ("raw_rows", "clean_rows", "invalid_rows", "duplicate_rows")]
@@ -488,40 +494,56 @@ def clean_orders_incremental(spark: SparkSession, root: str, output_root: str |
     return out.read_runs_clean(spark)
 
 
-def current_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+def current_clean_orders(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """The clean table after merging every watcher-driven run in poll order.
 
-    Only files some run cleaned are parsed.
+    Called again with the same ``output_root``, it merges only the runs of new polls.
     """
-    from orderwash.plans.incremental import current_rows, run_files
+    from orderwash.plans.incremental import merge_runs
+    from orderwash.plans.runs import STAMPED_SCHEMA, replay_watcher
+    from orderwash.sinks.merged_table import MergedTable
 
-    t = _tables(spark, root)
-    plan = watcher.plan_decisions(t.file_snapshots)
-    cleaned = t.restrict_files(run_files(t.file_snapshots, t.landing_files, plan))
-    stages = CleaningStages.build(normalize.typed_orders(cleaned))
-    return current_rows(t.file_snapshots, t.landing_files, stages, plan)
+    base = (output_root or _run_root(spark, "current_clean_orders")).rstrip("/")
+    keys = [StructField("path", StringType()), StructField("poll_id", LongType())]
+    table = MergedTable(spark, f"{base}/table", StructType(keys + STAMPED_SCHEMA.fields))
+    merge_runs(replay_watcher(spark, _tables(spark, root), f"{base}/runs"), table, spark)
+    return table.read()
 
 
-def incremental_retry_after_failure(spark: SparkSession, root: str, failed_poll: int | None = None) -> DataFrame:
-    """Watcher-driven runs when one run fails before it commits.
+def incremental_retry_after_failure(
+    spark: SparkSession, root: str, failed_poll: int | None = None, output_root: str | None = None
+) -> DataFrame:
+    """Rehearse recovery: a watcher-driven run fails before its commit and the next poll retries.
 
-    The failed run leaves no output and no saved manifest, so for the planner the failed poll
-    never happened: the next poll compares with the manifest saved before it and picks the
-    same files up again. ``failed_poll`` defaults to the first poll whose plan processes
-    files. Returns the clean rows of all committed runs, tagged with their poll; each file of
-    the failed run appears once, in the retry.
+    The watcher takes its manifest from the poll before ``failed_poll`` (by default the first poll
+    that finds changed files), runs that poll's files and fails when their outputs are written but
+    not committed, then handles the next poll. Returns the clean rows of the committed runs, tagged
+    with run_id: the retry holds the failed run's files, each once, with what changed since.
     """
-    from orderwash.plans.incremental import run_files, runs_clean_rows
+    from orderwash.plans.watch import RunFailed, Watcher
 
     t = _tables(spark, root)
-    snapshots = t.file_snapshots
+    live = Watcher(spark, t, output_root or _run_root(spark, "retry"))
+    polls = watcher.poll_sequence(t.file_snapshots)
     if failed_poll is None:
-        first = watcher.plan_decisions(snapshots).where(F.col("decision") == "process")
-        failed_poll = first.select(F.min("poll_id")).scalar()  # scalar subquery
-    survived = snapshots.where(F.col("poll_id") != F.lit(failed_poll))
-    files = run_files(survived, t.landing_files)
-    stages = CleaningStages.build(normalize.typed_orders(t.restrict_files(files)))
-    return runs_clean_rows(stages, files)
+        plan = watcher.plan_decisions(t.file_snapshots)
+        failed_poll = plan.where(F.col("decision") == "process").agg(F.min("poll_id")).first()[0]
+    if failed_poll is None:
+        return live.committed_runs()
+    before, after = polls.agg(
+        F.max(F.when(F.col("poll_id") < failed_poll, F.col("poll_id"))),
+        F.min(F.when(F.col("poll_id") > failed_poll, F.col("poll_id"))),
+    ).first()
+
+    def listing(poll_id: int) -> DataFrame:
+        return t.file_snapshots.where(F.col("poll_id") == poll_id)
+
+    live.tick(listing(before))
+    try:
+        live.tick(listing(failed_poll), fail_run=True)
+    except RunFailed:
+        live.tick(listing(failed_poll if after is None else after))
+    return live.committed_runs()
 
 
 def invalid_rules_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:

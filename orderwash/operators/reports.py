@@ -47,11 +47,12 @@ def counts_by_source(file_counts: DataFrame) -> DataFrame:
 
 
 def source_quality_report(
-    file_counts: DataFrame, run_id: str, generated_at: dt.datetime | None = None
+    file_counts: DataFrame, run_id: str | Column, generated_at: dt.datetime | None = None
 ) -> DataFrame:
-    """One quality record per input file with its five stage counts."""
+    """One quality record per input file with its five stage counts; ``run_id`` is a value or a
+    column of ``file_counts``."""
     return file_counts.select(
-        F.lit(run_id).alias("run_id"),
+        (run_id if isinstance(run_id, Column) else F.lit(run_id)).alias("run_id"),
         "file_id",
         F.col("source_file").alias("input_file"),
         F.col("raw").alias("rows_in_dataset"),

@@ -7,12 +7,16 @@ once and joined to the runs that chose it - a file chosen by several runs is not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import TYPE_CHECKING
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from orderwash.operators.stages import CleaningStages
 from orderwash.plans import watcher
+from orderwash.sinks.merged_table import MergedTable
+
+if TYPE_CHECKING:
+    from orderwash.plans.runs import ReplayOutputs
 
 RUN_DECISIONS = ("process", "process_all")
 
@@ -41,56 +45,17 @@ def latest_poll_files(snapshots: DataFrame, landing_files: DataFrame) -> DataFra
     return watcher.versions_at(last.join(times, "poll_id"), landing_files)
 
 
-def runs_clean_rows(stages: CleaningStages, files: DataFrame) -> DataFrame:
-    """Clean rows of every run: each run's files joined with their cleaned rows.
+def merge_runs(runs: ReplayOutputs, table: MergedTable, spark: SparkSession) -> None:
+    """Merge the runs of a replay into ``table``, one atomic merge a run, in poll order.
 
-    processing_timestamp is the poll's time; a file chosen by several runs appears once per run.
+    The loop goes over runs, at most one a poll; each merge handles only its run's files.
     """
-    clean = stages.clean
-    chosen = files.select("poll_id", "file_id", F.col("polled_at").alias("processing_timestamp"))
-    return chosen.join(clean, "file_id").select(
-        "poll_id", *clean.columns, "processing_timestamp"
-    )
-
-
-def current_rows(
-    snapshots: DataFrame,
-    landing_files: DataFrame,
-    stages: CleaningStages,
-    plan: DataFrame | None = None,
-) -> DataFrame:
-    """The merged clean table after the last run, computed from the whole run history at once.
-
-    Each run first removes the rows of paths missing from its listing, then replaces the rows
-    of every path it cleaned. So a path ends with the rows of the last run that cleaned it,
-    unless a later run's listing lacks the path. Runs are few (one per poll at most), so the
-    run counts below are small frames; the per-path work is joins and aggregations.
-    """
-    polls = run_polls(snapshots, plan).select("poll_id", "polled_at")
-    files = run_files(snapshots, landing_files, plan)
-    last = files.groupBy("path").agg(
-        F.max_by(F.struct("poll_id", "file_id", "polled_at"), "poll_id").alias("r")
-    ).select("path", "r.poll_id", "r.file_id", "r.polled_at")
-    runs_after = polls.select(
-        "poll_id",
-        (F.count(F.lit(1)).over(Window.orderBy(F.col("poll_id").desc())) - 1).alias("_runs_after"),
-    )
-    listed_after = (
-        watcher.listings(snapshots)
-        .select(F.col("poll_id").alias("_q"), "path")
-        .join(polls.select(F.col("poll_id").alias("_q")), "_q", "left_semi")
-        .join(last.select("path", F.col("poll_id").alias("_r")), "path")
-        .where(F.col("_q") > F.col("_r"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("_listed_after"))
-    )
-    survivors = (
-        last.join(runs_after, "poll_id")
-        .join(listed_after, "path", "left")
-        .where(F.coalesce("_listed_after", F.lit(0)) == F.col("_runs_after"))
-        .select("path", "poll_id", "file_id", F.col("polled_at").alias("processing_timestamp"))
-    )
-    clean = stages.clean
-    return survivors.join(clean, "file_id").select(
-        "path", "poll_id", *clean.columns, "processing_timestamp"
-    )
+    files, rows, listed = runs.read_run_files(spark), runs.read_runs_clean(spark), runs.read_manifests(spark)
+    for run_id in runs.run_ids(spark):
+        cleaned = files.where(F.col("poll_id") == run_id)
+        table.merge_run(
+            run_id,
+            listed.where(F.col("poll_id") == run_id),
+            cleaned,
+            rows.where(F.col("poll_id") == run_id).join(cleaned.select("file_id", "path"), "file_id"),
+        )

@@ -30,7 +30,7 @@ from orderwash.operators.normalize import typed_orders
 from orderwash.operators.stages import CleaningStages
 from orderwash.operators.validate import annotate_validity
 from orderwash.plans import incremental, watcher
-from orderwash.session import remove_own_folder
+from orderwash.session import remove_own_folder, written_numbers
 from orderwash.sinks.datasets import CSV_OPTIONS, read_dataset, write_dataset
 from orderwash.sources.tables import LandingTables
 
@@ -60,6 +60,8 @@ class RunOutputs:
     root: str
     run_id: str
     fmt: str
+    # Where readers will find the outputs, if the run's folder moves once it is complete.
+    published_root: str | None = None
 
     @property
     def locations(self) -> dict[str, str]:
@@ -167,9 +169,10 @@ def write_reports(
         F.col("duplicate_rows_detected").alias("duplicate"),
         F.col("final_rows_after_cleaning").alias("clean"),
     )
-    summary = reports.run_summary(counts, out.run_id, out.root, generated_at)
+    root = out.published_root or out.root
+    summary = reports.run_summary(counts, out.run_id, root, generated_at)
     summary.coalesce(1).write.mode("overwrite").json(out.summary)
-    reports.duplication_summary(summary, out.root).coalesce(1).write.mode("overwrite").json(
+    reports.duplication_summary(summary, root).coalesce(1).write.mode("overwrite").json(
         out.duplication_summary
     )
 
@@ -185,9 +188,13 @@ def write_run_outputs(
     clean = stamp_processing_time(stages.clean, run_ts)
     write_dataset(clean, loc["processed"], out.fmt)
     write_dataset(clean, loc["clean"], out.fmt)
-    write_dataset(stages.duplicates, loc["duplicates"], out.fmt)
     write_dataset(stages.invalid, loc["invalid"], out.fmt)
-    write_duplicates_by_source(stages.duplicates, out)
+    # Two datasets take the duplicate rows, so they are found once.
+    found = f"{out.staging}/duplicates"
+    stages.duplicates.write.mode("overwrite").parquet(found)
+    duplicates = stages.annotated.sparkSession.read.schema(ROW_SCHEMA).parquet(found)
+    write_dataset(duplicates, loc["duplicates"], out.fmt)
+    write_duplicates_by_source(duplicates, out)
     write_reports(stages.file_counts(), out, generated_at)
 
 
@@ -200,13 +207,24 @@ def clean_files(
     run_ts: dt.datetime,
     fmt: str = "csv",
     generated_at: dt.datetime | None = None,
+    published_root: str | None = None,
 ) -> RunOutputs:
     """Clean the file versions in ``files`` (rows with a file_id) as one run under ``root``;
     with ``files`` None, every landed file version."""
-    out = RunOutputs(root.rstrip("/"), str(run_id), fmt)
+    out = RunOutputs(root.rstrip("/"), str(run_id), fmt, published_root)
     chosen = tables if files is None else tables.restrict_files(files)
-    stages = stage_typed(spark, typed_orders(chosen), out.staging)
-    write_run_outputs(stages, out, run_ts, generated_at)
+    return clean_typed(spark, typed_orders(chosen), out, run_ts, generated_at)
+
+
+def clean_typed(
+    spark: SparkSession,
+    typed: DataFrame,
+    out: RunOutputs,
+    run_ts: dt.datetime,
+    generated_at: dt.datetime | None = None,
+) -> RunOutputs:
+    """Clean typed rows as one run and write all its outputs."""
+    write_run_outputs(stage_typed(spark, typed, out.staging), out, run_ts, generated_at)
     remove_own_folder(spark, out.staging)
     return out
 
@@ -235,13 +253,13 @@ def run_batch(
     generated_at: dt.datetime | None = None,
 ) -> RunOutputs:
     """One batch run. ``selection`` holds the chosen paths (see select_inputs); without it,
-    every landed file version is processed. An empty selection writes the failed summary and
-    raises :class:`EmptyInputError`; zero-byte or header-only files still make a selection."""
-    if selection is None:
-        files = None
-    else:
-        if selection.limit(1).count() == 0:
-            write_failed_summary(spark, selection, root, run_id, generated_at)
+    every landed file version is processed. Without any file to process, the run writes the failed
+    summary and raises :class:`EmptyInputError`; zero-byte or header-only files count as files."""
+    found = tables.landing_files.select("path") if selection is None else selection
+    if found.isEmpty():
+        write_failed_summary(spark, found, root, run_id, generated_at)
+    files = None
+    if selection is not None:
         files = tables.landing_files.join(selection.select("path").distinct(), "path", "left_semi")
     return clean_files(spark, tables, files, root, run_id, run_ts, fmt, generated_at)
 
@@ -263,6 +281,29 @@ class ReplayOutputs:
         df = reader.parquet(path) if self.fmt == "parquet" else reader.options(**CSV_OPTIONS).csv(path)
         return df.select(F.col("run_id").alias("poll_id"), *STAMPED_SCHEMA.fieldNames())
 
+    def read_run_files(self, spark: SparkSession) -> DataFrame:
+        """The file version each run cleaned under each path."""
+        schema = "path string, file_id bigint, polled_at timestamp_ntz, poll_id bigint"
+        return spark.read.schema(schema).parquet(self.dataset("run_files"))
+
+    def read_manifests(self, spark: SparkSession) -> DataFrame:
+        """The listing saved at every poll but those that were skipped."""
+        schema = "path string, modified_at timestamp_ntz, created_at timestamp_ntz, size_bytes bigint, poll_id bigint"
+        return spark.read.schema(schema).parquet(self.dataset("manifest"))
+
+    def read_plan(self, spark: SparkSession) -> DataFrame:
+        schema = "poll_id bigint, decision string, files array<string>, removed array<string>, through bigint"
+        return spark.read.schema(schema).parquet(self.dataset("plan")).drop("through")
+
+    def read_reports(self, spark: SparkSession) -> DataFrame:
+        """The quality report of every file in every run."""
+        schema = reports.source_quality_report(spark.createDataFrame([], COUNTS_SCHEMA), "").schema
+        return spark.read.schema(schema).json(self.dataset("reports/per_input"))
+
+    def run_ids(self, spark: SparkSession) -> list[int]:
+        runs = self.read_plan(spark).where(F.col("decision").isin(*incremental.RUN_DECISIONS))
+        return [row["poll_id"] for row in runs.select("poll_id").orderBy("poll_id").collect()]
+
 
 def replay_watcher(
     spark: SparkSession,
@@ -271,39 +312,50 @@ def replay_watcher(
     fmt: str = "parquet",
     generated_at: dt.datetime | None = None,
 ) -> ReplayOutputs:
-    """Run the watcher over the whole poll history in one pass.
+    """Run the watcher over the polls it has not handled yet, in one pass.
 
     Every poll whose plan says 'process' or 'process_all' is a run with run_id = poll_id and
-    run_ts = polled_at. The manifest each poll saves is written as ``manifest/poll_id=<id>``;
-    each dataset is written once, partitioned by run_id, so the number of Spark jobs does not
-    grow with the number of runs or files.
+    run_ts = polled_at. Each dataset is partitioned by run_id, so the number of Spark jobs does
+    not grow with the number of runs or files. The manifest each poll saves is kept as
+    ``manifest/poll_id=<id>``; a later replay under the same ``root`` starts from the last one. The
+    plan is recorded last, so a replay that fails is done again and replaces what it wrote.
     """
     out = ReplayOutputs(root.rstrip("/"), fmt)
-    snapshots = tables.file_snapshots
-    plan = watcher.plan_decisions(snapshots)
-    plan.write.mode("overwrite").parquet(out.dataset("plan"))
-    plan = spark.read.parquet(out.dataset("plan"))
-    saved = watcher.listings(snapshots).join(
+    snapshots, manifest = tables.file_snapshots, None
+    if written_numbers(spark, out.dataset("plan"), "through="):
+        saved = F.when(F.col("decision") != "skip", F.col("poll_id"))
+        last, version = out.read_plan(spark).agg(F.max("poll_id"), F.max(saved)).first()
+        snapshots = snapshots.where(F.col("poll_id") > last)
+        manifest = out.read_manifests(spark).where(F.col("poll_id") == version)
+    through = snapshots.agg(F.max("poll_id")).first()[0]
+    if through is None:
+        return out
+    staging = out.dataset("_staging")
+    watcher.plan_decisions(snapshots, manifest).write.mode("overwrite").parquet(f"{staging}/plan")
+    plan = spark.read.parquet(f"{staging}/plan")
+    kept = watcher.listings(snapshots).join(
         plan.where(F.col("decision") != "skip").select("poll_id"), "poll_id", "left_semi"
     )
-    write_dataset(saved, out.dataset("manifest"), "parquet", partition_by=["poll_id"])
+    write_dataset(kept, out.dataset("manifest"), "parquet", partition_by=["poll_id"], replace_all=False)
+    incremental.run_files(snapshots, tables.landing_files, plan).write.mode("overwrite").parquet(f"{staging}/files")
+    files = spark.read.parquet(f"{staging}/files")
+    write_dataset(
+        files.select("path", "file_id", "polled_at", "poll_id"),
+        out.dataset("run_files"), "parquet", partition_by=["poll_id"], replace_all=False,
+    )
 
-    files = incremental.run_files(snapshots, tables.landing_files, plan)
-    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.dataset("_staging"))
+    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), staging)
     runs = files.select(F.col("poll_id").alias("run_id"), "file_id", "polled_at")
-
     clean = runs.join(stages.clean, "file_id").select(
         *ROW_SCHEMA.fieldNames(), F.col("polled_at").alias("processing_timestamp"), "run_id"
     )
-    write_dataset(clean, out.dataset("clean_data"), fmt, partition_by=["run_id"])
+    write_dataset(clean, out.dataset("clean_data"), fmt, partition_by=["run_id"], replace_all=False)
     for name, rows in (("duplicate_rows", stages.duplicates), ("invalid_rows", stages.invalid)):
         tagged = runs.select("run_id", "file_id").join(rows, "file_id")
-        write_dataset(tagged, out.dataset(name), fmt, partition_by=["run_id"])
+        write_dataset(tagged, out.dataset(name), fmt, partition_by=["run_id"], replace_all=False)
     counts = runs.join(stages.file_counts(), "file_id")
-    per_file = reports.source_quality_report(counts, "", generated_at).drop("run_id")
-    per_file = per_file.join(counts.select("file_id", "run_id"), "file_id")
-    per_file.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").json(
-        out.dataset("reports/per_input")
-    )
-    remove_own_folder(spark, out.dataset("_staging"))
+    per_file = reports.source_quality_report(counts, F.col("run_id"), generated_at)
+    write_dataset(per_file, out.dataset("reports/per_input"), "json", partition_by=["run_id"], replace_all=False)
+    plan.write.mode("overwrite").parquet(out.dataset(f"plan/through={through}"))
+    remove_own_folder(spark, staging)
     return out

@@ -1,10 +1,9 @@
 """The live watcher: one poll at a time, with a saved manifest and committed runs.
 
-``Watcher.tick`` compares a poll's listing with the saved manifest, runs the files the plan
-names, and saves the new manifest only after the run's outputs are committed. A run writes
-everything under ``runs/_pending/<run_id>`` and is committed by renaming that folder to
-``runs/<run_id>``, so a run that fails midway leaves no visible output, the manifest stays as
-it was, and the next poll picks the same files up again: every file shows up once.
+``Watcher.tick`` compares a poll's listing with the saved manifest and runs the files the plan
+names. A run writes everything, the new manifest included, under ``runs/_pending/<run_id>`` and is
+committed by renaming that folder to ``runs/<run_id>``. So a run that fails midway leaves neither
+outputs nor a manifest, and the next poll picks the same files up again: every file shows up once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderwash.plans import watcher
 from orderwash.plans.runs import STAMPED_SCHEMA, RunOutputs, clean_files
-from orderwash.session import _hadoop_path, path_exists
+from orderwash.session import _hadoop_path, path_exists, written_numbers
 from orderwash.sinks.datasets import read_dataset
 from orderwash.sources.inputs import select_inputs
 from orderwash.sources.tables import LandingTables
@@ -28,7 +27,7 @@ MANIFEST_SCHEMA = (
 
 
 class RunFailed(RuntimeError):
-    """Raised by a run that was made to fail, for testing recovery."""
+    """Raised by a run that was made to fail, to rehearse recovery."""
 
 
 class Watcher:
@@ -39,60 +38,62 @@ class Watcher:
         self.fmt = fmt
 
     @property
-    def manifest_root(self) -> str:
-        return f"{self.root}/manifest"
+    def runs(self) -> str:
+        return f"{self.root}/runs"
 
     def saved_manifest(self) -> DataFrame | None:
-        """The manifest saved by the latest successful poll, or None before the first."""
-        if not path_exists(self.spark, self.manifest_root):
+        """The manifest saved last, by a baseline poll or with a run, or None before the first."""
+        folders = {n: f"{self.root}/manifest/{n}" for n in written_numbers(self.spark, f"{self.root}/manifest")}
+        with_runs = written_numbers(self.spark, self.runs, marker="manifest/_SUCCESS")
+        folders |= {n: f"{self.runs}/{n}/manifest" for n in with_runs}
+        if not folders:
             return None
-        saved = self.spark.read.schema(MANIFEST_SCHEMA + ", version bigint").parquet(self.manifest_root)
-        last = saved.select(F.max("version")).first()[0]
-        return None if last is None else saved.where(F.col("version") == last).drop("version")
-
-    def _save_manifest(self, listing: DataFrame, poll_id: int) -> None:
-        listing.select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]).write.mode("overwrite").parquet(
-            f"{self.manifest_root}/version={poll_id}"
-        )
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(folders[max(folders)])
 
     def committed_runs(self) -> DataFrame:
         """Clean rows of every committed run, with its run id."""
-        runs = f"{self.root}/runs"
-        fs, p = _hadoop_path(self.spark, runs)
-        frames = []
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                name = status.getPath().getName()
-                if name.isdigit():
-                    out = RunOutputs(f"{runs}/{name}", name, self.fmt)
-                    frames.append(out.read_clean(self.spark).withColumn("run_id", F.lit(int(name))))
-        if not frames:
+        fs, p = _hadoop_path(self.spark, RunOutputs(f"{self.runs}/[0-9]*", "*", self.fmt).locations["clean"])
+        if not fs.globStatus(p):
             schema = StructType(STAMPED_SCHEMA.fields + [StructField("run_id", LongType())])
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def _run(self, run_id: int, files: DataFrame, run_ts: dt.datetime, fail: bool) -> None:
-        pending = f"{self.root}/runs/_pending/{run_id}"
-        clean_files(self.spark, self.tables, files, pending, str(run_id), run_ts, self.fmt)
+        run_id = F.regexp_extract(F.input_file_name(), r"/runs/([0-9]+)/[^/]+/[0-9]+/[^/]+$", 1)
+        rows = read_dataset(self.spark, p.toString(), STAMPED_SCHEMA, self.fmt)
+        return rows.withColumn("run_id", run_id.cast("bigint"))
+
+    def _run(
+        self, run_id: int, files: DataFrame, run_ts: dt.datetime, listing: DataFrame | None = None, fail: bool = False
+    ) -> None:
+        """Clean ``files`` as one run and commit it; a run committed before is left as it is."""
+        target = f"{self.runs}/{run_id}"
+        if path_exists(self.spark, target):
+            return
+        pending = f"{self.runs}/_pending/{run_id}"
+        clean_files(self.spark, self.tables, files, pending, str(run_id), run_ts, self.fmt, published_root=target)
         if fail:
             raise RunFailed(f"run {run_id} stopped before commit")
-        fs, p = _hadoop_path(self.spark, pending)
-        target = _hadoop_path(self.spark, f"{self.root}/runs/{run_id}")[1]
-        if fs.exists(target):
-            # The run was committed before (a repeated tick): keep that output and drop the
-            # copy this tick just wrote.
-            fs.delete(p, True)
-            return
-        fs.mkdirs(target.getParent())
-        fs.rename(p, target)
-
-    def tick(self, poll: DataFrame, fail_run: bool = False) -> str:
-        """Handle one poll (its file_snapshots rows) and return the decision."""
-        poll_id, polled_at = poll.select(F.max("poll_id"), F.max("polled_at")).first()
-        plan = watcher.plan_decisions(poll, self.saved_manifest())
+        if listing is not None:
+            listing.write.mode("overwrite").parquet(f"{pending}/manifest")
+        fs, source = _hadoop_path(self.spark, pending)
+        if not fs.rename(source, _hadoop_path(self.spark, target)[1]):
+            raise OSError(f"could not commit {target}")
+
+    def tick(
+        self,
+        poll: DataFrame,
+        fail_run: bool = False,
+        poll_id: int | None = None,
+        polled_at: dt.datetime | None = None,
+    ) -> str:
+        """Handle one poll (its file_snapshots rows) and return the decision.
+
+        A poll of an empty folder has no row to tell its id and time, so the caller gives them.
+        """
+        if poll_id is None:
+            poll_id, polled_at = poll.select(F.max("poll_id"), F.max("polled_at")).first()
+        if poll_id is None:
+            raise ValueError("a poll without rows needs its poll_id and polled_at")
+        polls = self.spark.createDataFrame([(int(poll_id),)], "poll_id bigint")
+        plan = watcher.plan_decisions(poll, self.saved_manifest(), polls)
         decision = plan.select("decision").first()["decision"]
         listing = watcher.listings(poll)
         if decision in ("process", "process_all"):
@@ -100,17 +101,13 @@ class Watcher:
                 "polled_at", F.lit(polled_at).cast("timestamp_ntz")
             )
             files = watcher.versions_at(chosen, self.tables.landing_files)
-            self._run(poll_id, files, polled_at, fail_run)
-        if decision != "skip":
-            self._save_manifest(listing, poll_id)
+            self._run(poll_id, files, polled_at, listing, fail_run)
+        elif decision == "baseline":
+            listing.write.mode("overwrite").parquet(f"{self.root}/manifest/{poll_id}")
         return decision
 
     def run_glob(self, glob: str, run_id: int, run_ts: dt.datetime) -> None:
         """A manual run over a glob: processed as such, the manifest left untouched."""
         selection = select_inputs(self.spark, self.tables.landing_files, None, glob)
         files = self.tables.landing_files.join(selection.select("path"), "path", "left_semi")
-        self._run(run_id, files, run_ts, False)
-
-
-def read_committed_clean(spark: SparkSession, root: str, run_id: str, fmt: str = "parquet") -> DataFrame:
-    return read_dataset(spark, RunOutputs(root, run_id, fmt).locations["clean"], STAMPED_SCHEMA, fmt)
+        self._run(run_id, files, run_ts)

@@ -64,6 +64,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written_numbers(spark: SparkSession, root: str, prefix: str = "", marker: str = "_SUCCESS") -> list[int]:
+    """Numbers n, ascending, of the folders ``<root>/<prefix><n>`` that hold ``marker``.
+
+    Spark leaves ``_SUCCESS`` behind a complete write, so a dataset counts even when it has no row.
+    """
+    fs, p = _hadoop_path(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    numbers = [n[len(prefix):] for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return sorted(int(n) for n in numbers if path_exists(spark, f"{root}/{prefix}{n}/{marker}"))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging data)."""
     fs, p = _hadoop_path(spark, path)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-FORMATS = ("csv", "parquet")
+from orderwash.session import _hadoop_path
+
+FORMATS = ("csv", "parquet", "json")
 
 # Values are written exactly: no white space is stripped (Spark strips it by default when
 # writing) and quotes inside values are doubled, as in RFC 4180, on both write and read.
@@ -15,6 +20,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Values may hold line breaks. A file read this way isn't split, but each dataset has many.
+    "multiLine": True,
 }
 
 
@@ -24,12 +31,14 @@ def write_dataset(
     fmt: str = "csv",
     parts: int | None = None,
     partition_by: list[str] | None = None,
+    replace_all: bool = True,
 ) -> None:
-    """Replace the folder at ``path`` with ``df``.
+    """Replace the folder at ``path`` with ``df``; with ``replace_all`` False, only the partitions
+    that ``df`` has rows for.
 
     CSV files start with a header line; an empty frame still leaves one header-only file.
-    ``parts`` fixes the number of part files (a round-robin repartition); without it, every
-    partition writes its own part in parallel.
+    ``parts`` fixes the number of CSV part files (a round-robin repartition), some with only a
+    header if there are fewer rows; without it, every partition writes its own part in parallel.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
@@ -42,10 +51,25 @@ def write_dataset(
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
+        if parts is not None:
+            _add_empty_parts(df, path, parts)
     else:
-        writer.parquet(path)
+        writer.format(fmt).save(path)
+
+
+def _add_empty_parts(df: DataFrame, path: str, parts: int) -> None:
+    """Bring a CSV folder to ``parts`` files: Spark writes none for a partition without rows."""
+    spark = df.sparkSession
+    fs, pattern = _hadoop_path(spark, f"{path}/part-*")
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    for i in range(parts - len(fs.globStatus(pattern))):
+        stream = fs.create(_hadoop_path(spark, f"{path}/part-empty-{i:05d}.csv")[1], False)
+        stream.write(bytearray(header.getvalue(), "utf-8"))
+        stream.close()
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:

@@ -1,10 +1,11 @@
-"""A clean table kept current by merging runs into it, one complete version per run.
+"""A clean table kept current by merging runs into it, one after the other.
 
-Each merge writes a full new version into a folder of its own that is never modified
-afterwards, records it in the table's log under its run id, and only then points the
-``_current`` marker at it. A run that fails midway leaves the previous version current, and a
-reader never sees files change under it. A merge starts from the version logged for the newest
-run older than its own, so re-running a run rebuilds the same rows: the table is unchanged.
+``data/run=<id>`` holds the rows each run delivered and is never changed once the run is applied.
+``versions/<id>`` is the state after that run: for every path of the table, the run whose rows
+count. A merge writes the run's own rows and a new list of paths; the rows of other paths stay where
+they are. It takes effect by one rename of the finished list, so a reader sees the table before or
+after a run, never between, and a merge that fails midway changes nothing. Merges into one table
+come from one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from orderwash.session import path_exists
+from orderwash.session import _hadoop_path, written_numbers
 
-LOG_SCHEMA = "run_id bigint, folder string"
+PATHS_SCHEMA = "path string, run bigint"
 
 
 class MergedTable:
@@ -26,46 +27,49 @@ class MergedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def _folder_before(self, run_id: int) -> str | None:
-        """Folder of the version logged for the newest run older than ``run_id``."""
-        if not path_exists(self.spark, self._log_path):
-            return None
-        log = self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
-        row = log.where(F.col("run_id") < run_id).orderBy(F.col("run_id").desc()).select("folder").first()
-        return row["folder"] if row else None
-
-    def _marker(self):
-        marker = f"{self.path}/_current"
-        if not path_exists(self.spark, marker):
-            return None
-        return self.spark.read.schema(LOG_SCHEMA).json(marker).first()
+    def applied_runs(self) -> list[int]:
+        return written_numbers(self.spark, f"{self.path}/versions")
 
     def current_version(self) -> int | None:
-        row = self._marker()
-        return None if row is None else int(row["run_id"])
+        """The last run applied, or None for a new table."""
+        return max(self.applied_runs(), default=None)
 
-    def _read_folder(self, folder: str | None) -> DataFrame:
-        if folder is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _paths(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], PATHS_SCHEMA)
+        return self.spark.read.schema(PATHS_SCHEMA).parquet(f"{self.path}/versions/{version}")
 
     def read(self) -> DataFrame:
         """The table as of its current version."""
-        row = self._marker()
-        return self._read_folder(None if row is None else row["folder"])
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        schema = StructType(self.schema.fields + [StructField("run", LongType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/data")
+        return rows.join(self._paths(version), ["path", "run"], "left_semi").select(*self.schema.fieldNames())
+
+    def merge_run(self, run_id: int, listed_paths: DataFrame, cleaned_paths: DataFrame, rows: DataFrame) -> bool:
+        """Apply one run: drop paths missing from its listing, replace the paths it cleaned.
 
-    def merge_run(self, run_id: int, listed_paths: DataFrame, cleaned_paths: DataFrame, rows: DataFrame) -> None:
-        """Apply one run: drop paths missing from the run's listing, replace cleaned paths."""
-        base = self._read_folder(self._folder_before(run_id))
-        kept = base.join(listed_paths.select("path").distinct(), "path", "left_semi").join(
-            cleaned_paths.select("path").distinct(), "path", "left_anti"
+        Runs apply in the order of their ids. A run that was applied before changes nothing and
+        gives False; one that was passed over can't be applied any more and raises ValueError.
+        """
+        run_id, applied = int(run_id), self.applied_runs()
+        if run_id in applied:
+            return False
+        if applied and run_id < applied[-1]:
+            raise ValueError(f"run {run_id} is older than run {applied[-1]}, which the table already holds")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/run={run_id}")
+        cleaned = cleaned_paths.select("path").distinct()
+        kept = self._paths(applied[-1] if applied else None).join(
+            listed_paths.select("path").distinct(), "path", "left_semi"
         )
-        folder = f"{self.path}/v{int(run_id)}-{uuid.uuid4().hex}"
-        kept.unionByName(rows.select(*self.schema.fieldNames())).write.parquet(folder)
-        entry = self.spark.createDataFrame([(int(run_id), folder)], LOG_SCHEMA).coalesce(1)
-        entry.write.mode("overwrite").json(f"{self._log_path}/run_id={int(run_id)}")
-        entry.write.mode("overwrite").json(f"{self.path}/_current")
+        paths = kept.join(cleaned, "path", "left_anti").union(cleaned.withColumn("run", F.lit(run_id).cast("bigint")))
+        pending = f"{self.path}/pending/{run_id}-{uuid.uuid4().hex}"
+        paths.write.parquet(pending)
+        fs, source = _hadoop_path(self.spark, pending)
+        target = _hadoop_path(self.spark, f"{self.path}/versions/{run_id}")[1]
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not publish {target}")
+        return True

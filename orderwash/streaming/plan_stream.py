@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwash.plans import watcher
-from orderwash.session import path_exists, remove_own_folder
+from orderwash.session import path_exists, remove_own_folder, written_numbers
 from orderwash.sources.tables import SCHEMAS
 
-MANIFEST_SCHEMA = "poll_id bigint, path string, modified_at timestamp_ntz, created_at timestamp_ntz, size_bytes bigint, batch_id bigint"
+MANIFEST_SCHEMA = "poll_id bigint, path string, modified_at timestamp_ntz, created_at timestamp_ntz, size_bytes bigint"
 PLAN_SCHEMA = "poll_id bigint, decision string, files array<string>, removed array<string>"
 
 
@@ -50,12 +50,9 @@ class PlanStreamOutputs:
 def plan_batch(spark: SparkSession, out: PlanStreamOutputs, batch: DataFrame, batch_id: int) -> None:
     """Decide every poll of one micro-batch against the manifest saved before it."""
     manifest_path = out.dataset("manifest")
-    prior = None
-    if path_exists(spark, manifest_path):
-        saved = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("batch_id") < batch_id)
-        # A scalar subquery: the newest manifest saved before this batch.
-        last = saved.select(F.max("batch_id")).scalar()
-        prior = saved.where(F.col("batch_id") == last).drop("batch_id")
+    # The newest manifest saved before this batch; one without rows is the manifest of an empty folder.
+    saved = [n for n in written_numbers(spark, manifest_path, "batch_id=") if n < batch_id]
+    prior = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{manifest_path}/batch_id={saved[-1]}") if saved else None
     batch.write.mode("overwrite").parquet(out.dataset(f"_staging/batch_id={batch_id}"))
     polls = spark.read.parquet(out.dataset(f"_staging/batch_id={batch_id}"))
     decisions = watcher.plan_decisions(polls, prior)

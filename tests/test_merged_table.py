@@ -1,47 +1,38 @@
-"""Run-by-run merges into the versioned clean table equal the table computed from the history."""
+"""Run-by-run merges into the clean table: order, repeats and paths that vanish."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
 
-from orderwash.operators.normalize import typed_orders
-from orderwash.operators.stages import CleaningStages
-from orderwash.plans import incremental, watcher
 from orderwash.sinks.merged_table import MergedTable
-from orderwash.sources.tables import LandingTables
-
-
-def test_sequential_merges_match_history(spark, sf0001, tmp_path):
-    t = LandingTables.load(spark, sf0001)
-    snapshots = t.file_snapshots
-    stages = CleaningStages.build(typed_orders(t))
-    plan = watcher.plan_decisions(snapshots).cache()
-    files = incremental.run_files(snapshots, t.landing_files, plan).cache()
-    expected = incremental.current_rows(snapshots, t.landing_files, stages, plan)
-    rows = incremental.runs_clean_rows(stages, files).join(
-        files.select("poll_id", "file_id", "path"), ["poll_id", "file_id"]
-    ).select(*expected.columns)
-    listing = watcher.listings(snapshots)
-    table = MergedTable(spark, str(tmp_path / "current"), expected.schema)
-    run_ids = [r[0] for r in incremental.run_polls(snapshots, plan).select("poll_id").orderBy("poll_id").collect()]
-    assert run_ids
-    for run_id in run_ids:
-        table.merge_run(
+
+
+def test_repeating_any_run_changes_nothing(spark, tmp_path):
+    schema = spark.createDataFrame([], "path string, v int").schema
+    table = MergedTable(spark, str(tmp_path / "t"), schema)
+
+    def merge(run_id, listed, rows, cleaned=None):
+        paths = cleaned or sorted({p for p, _ in rows})
+        return table.merge_run(
             run_id,
-            listing.where(F.col("poll_id") == run_id),
-            files.where(F.col("poll_id") == run_id),
-            rows.where(F.col("poll_id") == run_id),
+            spark.createDataFrame([(p,) for p in listed], "path string"),
+            spark.createDataFrame([(p,) for p in paths], "path string"),
+            spark.createDataFrame(rows, schema),
         )
-    merged = table.read()
-    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
-
-    last = run_ids[-1]
-    table.merge_run(
-        last,
-        listing.where(F.col("poll_id") == last),
-        files.where(F.col("poll_id") == last),
-        rows.where(F.col("poll_id") == last),
-    )
-    again = table.read()
-    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
-    assert table.current_version() == last
+
+    def rows():
+        return sorted(map(tuple, table.read().collect()))
+
+    assert rows() == []
+    assert merge(1, ["a", "b"], [("a", 1), ("a", 2), ("b", 3)])
+    assert merge(2, ["a", "b", "c"], [("a", 9), ("c", 4)])
+    assert rows() == [("a", 9), ("b", 3), ("c", 4)]
+    for run_id in (1, 2):
+        assert not merge(run_id, ["a"], [("a", 100)])
+        assert rows() == [("a", 9), ("b", 3), ("c", 4)]
+    # b is gone from the listing; c was cleaned and left no row.
+    assert merge(5, ["a", "c"], [], cleaned=["c"])
+    assert rows() == [("a", 9)]
+    with pytest.raises(ValueError):
+        merge(4, ["a"], [("a", 0)])
+    assert table.current_version() == 5

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
+from orderwash.plans.runs import EmptyInputError, run_batch
 from orderwash.sinks.datasets import read_dataset, write_dataset
+from orderwash.sources.tables import SCHEMAS, LandingTables
 
 SCHEMA = "id bigint, name string, amount double"
 
@@ -43,3 +48,21 @@ def test_values_round_trip(spark, tmp_path):
     write_dataset(spark.createDataFrame(rows, SCHEMA), folder, "csv")
     back = read_dataset(spark, folder, spark.createDataFrame([], SCHEMA).schema, "csv")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+
+
+def test_exact_parts_and_line_breaks(spark, tmp_path):
+    folder = str(tmp_path / "parts")
+    # Made-up values with line breaks inside.
+    rows = [(1, "two\nlines", 1.0), (2, "and\r\nthree\n", 2.0)]
+    write_dataset(spark.createDataFrame(rows, SCHEMA), folder, "csv", parts=5)
+    assert len(_csv_parts(folder)) == 5
+    back = read_dataset(spark, folder, spark.createDataFrame([], SCHEMA).schema, "csv")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_run_without_input_fails(spark, tmp_path):
+    tables = LandingTables(spark, **{n: spark.createDataFrame([], s) for n, s in SCHEMAS.items()})
+    with pytest.raises(EmptyInputError):
+        run_batch(spark, tables, str(tmp_path / "run"), "r1", dt.datetime(2026, 4, 1))
+    summary = spark.read.json(str(tmp_path / "run/reports/summary.json")).first()
+    assert (summary["run_id"], summary["status"], summary["raw_rows"]) == ("r1", "failed", 0)

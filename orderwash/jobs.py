@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
 from orderwash.functions import parsing
-from orderwash.operators import dedup, files, layouts, reports, sketches, validate
+from orderwash.operators import dedup, files, layouts, order_lines, reports, sketches, validate
 from orderwash.operators import normalize
 from orderwash.operators.stages import CleaningStages
 from orderwash.plans import watcher
@@ -546,6 +546,63 @@ def incremental_retry_after_failure(
     return live.committed_runs()
 
 
+def flat_file_reports(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Each input file's quality report as a JSON file of its own in one folder per run."""
+    from orderwash.plans.runs import RunOutputs, write_flat_reports
+
+    out = RunOutputs((output_root or _run_root(spark, "flat_reports")).rstrip("/"), run_id, "parquet")
+    return write_flat_reports(_stages(spark, root).file_counts(), out, run_ts)
+
+
+# Order lines across files ---------------------------------------------------------------------
+
+
+def published_order_lines(
+    spark: SparkSession,
+    root: str,
+    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    output_root: str | None = None,
+) -> DataFrame:
+    """The daily full run's order lines, each once, as a table partitioned by order month."""
+    from orderwash.sinks.datasets import write_dataset
+
+    base = (output_root or _run_root(spark, "published")).rstrip("/")
+    clean = daily_full_clean(spark, root, run_id, run_ts, output_root=f"{base}/run")
+    lines = order_lines.latest_order_lines(clean, _tables(spark, root).landing_files)
+    write_dataset(lines, f"{base}/order_lines", "parquet", partition_by=["order_month"])
+    return spark.read.schema(lines.schema).parquet(f"{base}/order_lines").select(*lines.columns)
+
+
+def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders, units, sales and profit by region and category of the published lines."""
+    return order_lines.monthly_sales_report(published_order_lines(spark, root))
+
+
+def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid rows of the current files that no valid delivery of the order line has replaced."""
+    from orderwash.plans.incremental import latest_poll_files
+
+    t = _tables(spark, root)
+    current = t.restrict_files(latest_poll_files(t.file_snapshots, t.landing_files))
+    # Both sides of the comparison read the typed rows, so they are written once.
+    folder = _run_root(spark, "open_quarantine")
+    validate.annotate_validity(normalize.typed_orders(current)).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    return order_lines.open_quarantine(rows.where("not is_valid"), rows.where("is_valid"), t.landing_files)
+
+
+def order_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which values every order line had from when to when, over all files that arrived."""
+    return order_lines.order_line_history(_stages(spark, root).clean, _tables(spark, root).landing_files)
+
+
 def invalid_rules_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily rule breaks by the UTC date files arrived: files and rows per rule."""
     t = _tables(spark, root)

@@ -124,25 +124,50 @@ def parse_raw_lines(raw_lines: DataFrame) -> DataFrame:
             F.transform(csv_fields(F.col("header")), lambda n: F.lower(trim_spaces(n))).alias("_names"),
         )
     )
-    headers = names.select(
-        "file_id",
-        *[
-            F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}")
-            for c in CANONICAL_COLUMNS
-        ],
-    )
-    lines = raw_lines.where(
-        (F.col("line_no") > 1) & (F.regexp_replace("text", "\r$", "") != "")
-    ).select("file_id", "line_no", csv_fields(F.col("text")).alias("_fields"))
+    lines = raw_lines.where((F.col("line_no") > 1) & ~blank_line(F.col("text")))
+    return order_text(named_fields(lines, names, CANONICAL_COLUMNS))
+
+
+def blank_line(text: Column) -> Column:
+    """True for a line that holds nothing but its line ending."""
+    return F.regexp_replace(text, r"\r\z", "") == ""
+
+
+def named_fields(lines: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:
+    """Split CSV lines (file_id, line_no, text) into ``columns``, found by their place among the
+    file's header names (file_id, _names). A column the header lacks is NULL."""
+    positions = [F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
+    fields = lines.select("file_id", "line_no", csv_fields(F.col("text")).alias("_fields"))
 
     def field(c: str) -> Column:
         pos = F.col(f"_pos_{c}")
-        return F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos))
+        return F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos)).alias(c)
+
+    joined = join_files(fields, names.select("file_id", *positions))
+    return joined.select("file_id", "line_no", *[field(c) for c in columns])
 
-    return _text_frame(
-        join_files(lines, headers), {c: field(c) for c in CANONICAL_COLUMNS}
+
+def csv_text(lines: DataFrame) -> DataFrame:
+    """Lines of whole CSV files (file_id, line_no, text) as canonical text columns.
+
+    The first line that isn't blank is a file's header. Files of the simple layout are mapped to
+    the order layout; all others bind their columns by name.
+    """
+    filled = lines.where(~blank_line(F.col("text")))
+    first = filled.groupBy("file_id").agg(F.min_by("text", "line_no").alias("_header"), F.min("line_no").alias("_at"))
+    files = first.select(
+        "file_id", "_at", F.transform(csv_fields("_header"), lambda n: F.lower(trim_spaces(n))).alias("_names")
     )
 
+    def has(n: str) -> Column:
+        return F.coalesce(F.array_contains("_names", n), F.lit(False))
+
+    simple = ~has("order_id") & has("id") & has("name") & has("amount")
+    data = join_files(filled, files.select("file_id", "_at", simple.alias("_simple"))).where("line_no > _at")
+    orders = named_fields(data.where("not _simple"), files, CANONICAL_COLUMNS)
+    shorts = named_fields(data.where("_simple"), files, ["id", "name", "amount"])
+    return order_text(orders).unionByName(adapt_simple_layout(shorts))
+
 
 def canonical_text(
     order_rows: DataFrame,

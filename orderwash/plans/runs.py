@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -26,12 +26,14 @@ from pyspark.sql.types import (
 from orderwash.contract import TYPED_SCHEMA
 from orderwash.functions.names import slug
 from orderwash.operators import reports
-from orderwash.operators.normalize import typed_orders
+from orderwash.operators.layouts import csv_text, join_files
+from orderwash.operators.normalize import typed_orders, typed_rows
 from orderwash.operators.stages import CleaningStages
 from orderwash.operators.validate import annotate_validity
 from orderwash.plans import incremental, watcher
-from orderwash.session import remove_own_folder, written_numbers
+from orderwash.session import _hadoop_path, remove_own_folder, written_numbers
 from orderwash.sinks.datasets import CSV_OPTIONS, read_dataset, write_dataset
+from orderwash.sources.csv_files import csv_lines
 from orderwash.sources.tables import LandingTables
 
 ROW_SCHEMA = StructType(
@@ -75,6 +77,10 @@ class RunOutputs:
     def per_input_reports(self) -> str:
         return f"{self.root}/reports/{reports.PER_INPUT_FOLDER}/{self.run_id}"
 
+    @property
+    def flat_reports(self) -> str:
+        return f"{self.root}/reports/{reports.PER_INPUT_FLAT_FOLDER}/{self.run_id}"
+
     @property
     def summary(self) -> str:
         return f"{self.root}/reports/summary.json"
@@ -264,6 +270,59 @@ def run_batch(
     return clean_files(spark, tables, files, root, run_id, run_ts, fmt, generated_at)
 
 
+def clean_csv_files(
+    spark: SparkSession,
+    pattern: str,
+    root: str,
+    run_id: str,
+    run_ts: dt.datetime,
+    file_id: Column | None = None,
+    fmt: str = "csv",
+    generated_at: dt.datetime | None = None,
+) -> RunOutputs:
+    """One batch run over the CSV files whose paths match ``pattern``, each under its own header.
+
+    ``file_id`` is an expression over file_path that tells files apart, by default a hash of it.
+    When no file matches, the failed summary is written and :class:`EmptyInputError` raised; files
+    without data lines give no rows.
+    """
+    out = RunOutputs(root.rstrip("/"), str(run_id), fmt)
+    fs, glob = _hadoop_path(spark, pattern)
+    if not fs.globStatus(glob):
+        write_failed_summary(spark, spark.createDataFrame([], "path string"), root, run_id, generated_at)
+    lines = csv_lines(spark, pattern, f"{out.staging}/lines").withColumn(
+        "file_id", F.xxhash64("file_path") if file_id is None else file_id
+    )
+    names = lines.groupBy("file_id").agg(F.first("source_file").alias("source_file"))
+    typed = join_files(typed_rows(csv_text(lines.select("file_id", "line_no", "text"))), names)
+    return clean_typed(spark, typed.select(*ROW_SCHEMA.fieldNames()), out, run_ts, generated_at)
+
+
+def write_flat_reports(
+    file_counts: DataFrame, out: RunOutputs, generated_at: dt.datetime | None = None
+) -> DataFrame:
+    """Each input file's quality report as a JSON file of its own, named by the file's slug.
+
+    Files whose slugs are equal share one, a line each. Spark writes a folder per slug; its single
+    part then gets its final name, one rename an input file. Returns the reports read back.
+    """
+    spark = file_counts.sparkSession
+    per_file = reports.source_quality_report(file_counts, out.run_id, generated_at)
+    name = F.concat(F.lit("duplication_summary_"), slug("input_file"), F.lit(".json"))
+    named = per_file.withColumn("report_file", name).repartition("report_file")
+    named.write.mode("overwrite").partitionBy("report_file").json(out.flat_reports)
+    fs, parts = _hadoop_path(spark, f"{out.flat_reports}/report_file=*/part-*")
+    for status in fs.globStatus(parts):
+        part = status.getPath()
+        folder = part.getParent()
+        target = f"{out.flat_reports}/{folder.getName().removeprefix('report_file=')}"
+        if not fs.rename(part, _hadoop_path(spark, target)[1]):
+            raise OSError(f"could not write {target}")
+        fs.delete(folder, True)
+    written = spark.read.schema(per_file.schema).json(out.flat_reports)
+    return written.select(F.col("_metadata.file_name").alias("report_file"), *per_file.columns)
+
+
 @dataclass(frozen=True)
 class ReplayOutputs:
     """Outputs of a replay of the watcher: one partition per run id (the poll id)."""

@@ -43,13 +43,16 @@ _AS_OF = """
     FROM {chosen} c JOIN landing_files v ON v.path = c.path AND v.arrived_at <= c.polled_at
     GROUP BY c.poll_id, c.polled_at, c.path"""
 
-DAILY_FULL_CLEAN_SQL = f"""WITH {STAGES_CTES}, {_POLL_TIMES},
+# The file version behind each path of the latest listing.
+LATEST_FILES_CTES = f"""{_POLL_TIMES},
 last_listing AS (
     SELECT DISTINCT s.poll_id, t.polled_at, s.path FROM file_snapshots s JOIN poll_times t USING (poll_id)
     WHERE s.poll_id = (SELECT max(poll_id) FROM file_snapshots)
       AND regexp_extract(s.path, '([^/]*)$', 1) LIKE '%.csv'
 ),
-chosen AS ({_AS_OF.format(chosen="last_listing")})
+chosen AS ({_AS_OF.format(chosen="last_listing")})"""
+
+DAILY_FULL_CLEAN_SQL = f"""WITH {STAGES_CTES}, {LATEST_FILES_CTES}
 SELECT {", ".join(f"c.{x}" for x in _ROW)}, {RUN_TS} AS processing_timestamp
 FROM chosen f JOIN clean c USING (file_id)"""
 

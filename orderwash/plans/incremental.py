@@ -46,16 +46,13 @@ def latest_poll_files(snapshots: DataFrame, landing_files: DataFrame) -> DataFra
 
 
 def merge_runs(runs: ReplayOutputs, table: MergedTable, spark: SparkSession) -> None:
-    """Merge the runs of a replay into ``table``, one atomic merge a run, in poll order.
-
-    The loop goes over runs, at most one a poll; each merge handles only its run's files.
-    """
-    files, rows, listed = runs.read_run_files(spark), runs.read_runs_clean(spark), runs.read_manifests(spark)
-    for run_id in runs.run_ids(spark):
-        cleaned = files.where(F.col("poll_id") == run_id)
-        table.merge_run(
-            run_id,
-            listed.where(F.col("poll_id") == run_id),
-            cleaned,
-            rows.where(F.col("poll_id") == run_id).join(cleaned.select("file_id", "path"), "file_id"),
-        )
+    """Merge the runs of a replay into ``table``, in poll order."""
+    run = F.col("poll_id").alias("run")
+    files = runs.read_run_files(spark)
+    rows = runs.read_runs_clean(spark).join(files.select("poll_id", "file_id", "path"), ["poll_id", "file_id"])
+    table.merge_runs(
+        runs.run_ids(spark),
+        runs.read_manifests(spark).select(run, "path"),
+        files.select(run, "path"),
+        rows.select(run, "*"),
+    )

@@ -1,24 +1,25 @@
-"""A clean table kept current by merging runs into it, one after the other.
-
-``data/run=<id>`` holds the rows each run delivered and is never changed once the run is applied.
-``versions/<id>`` is the state after that run: for every path of the table, the run whose rows
-count. A merge writes the run's own rows and a new list of paths; the rows of other paths stay where
-they are. It takes effect by one rename of the finished list, so a reader sees the table before or
-after a run, never between, and a merge that fails midway changes nothing. Merges into one table
-come from one writer at a time.
+"""A clean table kept current by merging runs into it, in order.
+
+``versions/<run>`` is the state after a run: for every path of the table, which delivered rows count.
+Those lie in ``data/merge=<id>/run=<run>`` and are never changed. A merge writes the rows its runs
+delivered and a new list of paths for each run; the rows of other paths stay where they are. A run takes
+effect by one rename of its finished list, so a reader sees the table before or after a run, never
+between, and a merge that fails midway leaves the table as of the last run published. Merges into one
+table come from one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from orderwash.session import _hadoop_path, written_numbers
+from orderwash.session import _hadoop_path, path_exists, written_numbers
 
-PATHS_SCHEMA = "path string, run bigint"
+PLACE = [StructField("merge", StringType()), StructField("run", LongType())]
+PATHS_SCHEMA = StructType([StructField("path", StringType()), *PLACE])
 
 
 class MergedTable:
@@ -28,7 +29,7 @@ class MergedTable:
         self.schema = schema
 
     def applied_runs(self) -> list[int]:
-        return written_numbers(self.spark, f"{self.path}/versions")
+        return written_numbers(self.spark, f"{self.path}/versions", marker="")
 
     def current_version(self) -> int | None:
         """The last run applied, or None for a new table."""
@@ -44,32 +45,63 @@ class MergedTable:
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        schema = StructType(self.schema.fields + [StructField("run", LongType())])
+        schema = StructType(self.schema.fields + PLACE)
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/data")
-        return rows.join(self._paths(version), ["path", "run"], "left_semi").select(*self.schema.fieldNames())
+        return rows.join(self._paths(version), ["path", "merge", "run"], "left_semi").select(*self.schema.fieldNames())
 
-    def merge_run(self, run_id: int, listed_paths: DataFrame, cleaned_paths: DataFrame, rows: DataFrame) -> bool:
-        """Apply one run: drop paths missing from its listing, replace the paths it cleaned.
+    def merge_runs(self, run_ids: list[int], listed: DataFrame, cleaned: DataFrame, rows: DataFrame) -> list[int]:
+        """Apply runs in the order of their ids: each drops the paths missing from its listing and
+        replaces those it cleaned.
 
-        Runs apply in the order of their ids. A run that was applied before changes nothing and
-        gives False; one that was passed over can't be applied any more and raises ValueError.
+        ``listed`` and ``cleaned`` have columns ``run, path``, and ``rows`` has ``run`` beside the table's
+        columns. All runs are prepared together and published one by one. Runs that were applied before
+        change nothing; returns the others. One that was passed over can't be applied any more and
+        raises ValueError.
         """
-        run_id, applied = int(run_id), self.applied_runs()
-        if run_id in applied:
-            return False
-        if applied and run_id < applied[-1]:
-            raise ValueError(f"run {run_id} is older than run {applied[-1]}, which the table already holds")
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/run={run_id}")
-        cleaned = cleaned_paths.select("path").distinct()
-        kept = self._paths(applied[-1] if applied else None).join(
-            listed_paths.select("path").distinct(), "path", "left_semi"
-        )
-        paths = kept.join(cleaned, "path", "left_anti").union(cleaned.withColumn("run", F.lit(run_id).cast("bigint")))
-        pending = f"{self.path}/pending/{run_id}-{uuid.uuid4().hex}"
-        paths.write.parquet(pending)
-        fs, source = _hadoop_path(self.spark, pending)
-        target = _hadoop_path(self.spark, f"{self.path}/versions/{run_id}")[1]
+        applied = self.applied_runs()
+        runs = sorted(set(map(int, run_ids)) - set(applied))
+        if not runs:
+            return runs
+        if applied and runs[0] < applied[-1]:
+            raise ValueError(f"run {runs[0]} is older than run {applied[-1]}, which the table already holds")
+        merge = f"m{uuid.uuid4().hex}"
+        delivered = rows.where(F.col("run").isin(runs)).select(*self.schema.fieldNames(), F.col("run").cast("bigint"))
+        delivered.write.partitionBy("run").parquet(f"{self.path}/data/merge={merge}")
+        pending = f"{self.path}/pending/{merge}"
+        before = self._paths(applied[-1] if applied else None)
+        _paths_after(runs, before, listed, cleaned, merge).write.partitionBy("version").parquet(pending)
+        for run in runs:
+            self._publish(f"{pending}/version={run}", run)
+        return runs
+
+    def merge_run(self, run_id: int, listed: DataFrame, cleaned: DataFrame, rows: DataFrame) -> bool:
+        """Apply one run, see ``merge_runs``; False if it was applied before."""
+        run = F.lit(int(run_id)).cast("bigint")
+        return bool(self.merge_runs([run_id], *(df.withColumn("run", run) for df in (listed, cleaned, rows))))
+
+    def _publish(self, prepared: str, run: int) -> None:
+        fs, target = _hadoop_path(self.spark, f"{self.path}/versions/{run}")
         fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
+        # Spark writes no folder for a run that leaves the table without paths.
+        done = fs.rename(_hadoop_path(self.spark, prepared)[1], target) if path_exists(self.spark, prepared) else fs.mkdirs(target)
+        if not done:
             raise OSError(f"could not publish {target}")
-        return True
+
+
+def _paths_after(runs: list[int], before: DataFrame, listed: DataFrame, cleaned: DataFrame, merge: str) -> DataFrame:
+    """The paths in the table after each run (``version``), with the place of their rows.
+
+    A path keeps its rows for as long as each further run lists it, and gets new ones when it is cleaned.
+    """
+    place = F.struct(F.lit(merge).alias("merge"), F.col("run").cast("bigint").alias("run"))
+    step = F.array_position(F.lit(runs).cast("array<bigint>"), F.col("run").cast("bigint"))
+    seen = listed.select("path", step.alias("step"), F.lit(None).cast("struct<merge:string,run:bigint>").alias("place"))
+    seen = seen.union(cleaned.select("path", step.alias("step"), place.alias("place"))).where("step > 0")
+    seen = seen.union(before.select("path", F.lit(0).cast("bigint"), F.struct("merge", "run")))
+    seen = seen.groupBy("path", "step").agg(F.max("place").alias("place"))
+    # Steps that follow each other without a gap share a streak.
+    streak = F.col("step") - F.row_number().over(Window.partitionBy("path").orderBy("step"))
+    so_far = Window.partitionBy("path", "streak").orderBy("step")
+    kept = seen.withColumn("streak", streak).withColumn("place", F.last("place", ignorenulls=True).over(so_far))
+    version = F.element_at(F.lit(runs).cast("array<bigint>"), F.col("step").cast("int"))
+    return kept.where("step > 0 and place is not null").select("path", "place.*", version.alias("version"))

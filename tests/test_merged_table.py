@@ -36,3 +36,27 @@ def test_repeating_any_run_changes_nothing(spark, tmp_path):
     with pytest.raises(ValueError):
         merge(4, ["a"], [("a", 0)])
     assert table.current_version() == 5
+
+
+def test_runs_merged_together_equal_runs_merged_one_by_one(spark, tmp_path):
+    schema = spark.createDataFrame([], "path string, v int").schema
+    listed = [(1, "a"), (1, "b"), (3, "a"), (3, "c"), (4, "b"), (4, "c"), (6, "a"), (6, "b"), (6, "c")]
+    # a goes missing in run 4 and is back, not cleaned, in run 6; run 7 finds an empty folder.
+    cleaned = [(1, "a"), (1, "b"), (3, "c"), (4, "b"), (6, "c")]
+    rows = [(1, "a", 1), (1, "b", 2), (3, "c", 3), (4, "b", 4), (4, "b", 4), (6, "c", 6)]
+    after = {1: [("a", 1), ("b", 2)], 3: [("a", 1), ("c", 3)], 4: [("b", 4), ("b", 4), ("c", 3)], 6: [("b", 4), ("b", 4), ("c", 6)], 7: []}
+    inputs = (
+        spark.createDataFrame(listed, "run bigint, path string"),
+        spark.createDataFrame(cleaned, "run bigint, path string"),
+        spark.createDataFrame(rows, "run bigint, path string, v int"),
+    )
+    single = MergedTable(spark, str(tmp_path / "single"), schema)
+    for run_id, expected in after.items():
+        assert single.merge_runs([run_id], *inputs) == [run_id]
+        assert sorted(map(tuple, single.read().collect())) == expected
+    together = MergedTable(spark, str(tmp_path / "together"), schema)
+    assert together.merge_runs([1, 3, 4], *inputs) == [1, 3, 4]
+    assert sorted(map(tuple, together.read().collect())) == after[4]
+    assert together.merge_runs([1, 3, 4, 6], *inputs) == [6]
+    assert sorted(map(tuple, together.read().collect())) == after[6]
+    assert together.applied_runs() == [1, 3, 4, 6]

@@ -10,6 +10,7 @@ to infer them; Catalyst prunes columns and pushes filters into each Parquet scan
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderwash.contract import CANONICAL_COLUMNS
 
@@ -31,6 +32,7 @@ SCHEMAS = {
     "raw_lines": "file_id bigint, line_no int, text string",
 }
 TABLE_NAMES = tuple(SCHEMAS)
+PER_FILE = ("landing_files", "order_rows", "short_rows", "loose_rows", "raw_lines")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,8 +73,16 @@ class LandingTables:
         side can be broadcast by adaptive execution once its runtime size is known.
         """
         ids = files.select("file_id").distinct()
-        frames = {
-            name: self.table(name).join(ids, "file_id", "left_semi")
-            for name in ("landing_files", "order_rows", "short_rows", "loose_rows", "raw_lines")
-        }
+        frames = {name: self.table(name).join(ids, "file_id", "left_semi") for name in PER_FILE}
+        return LandingTables(self._spark, self._folder, file_snapshots=self.file_snapshots, **frames)
+
+    def restrict_id_range(self, files: DataFrame) -> "LandingTables":
+        """Keep only rows between the lowest and the highest ``file_id`` in ``files``.
+
+        The two ids are constants that the Parquet scans use to skip row groups. Ids grow as files
+        arrive, so a few new files are read without the history, if the tables are stored in that order.
+        """
+        low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+        between = F.col("file_id").between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint"))
+        frames = {name: self.table(name).where(between) for name in PER_FILE}
         return LandingTables(self._spark, self._folder, file_snapshots=self.file_snapshots, **frames)

@@ -120,7 +120,8 @@ def process_arrivals(
     first.write.mode("overwrite").parquet(out.dataset(f"_staging/{part}/files"))
     files = spark.read.parquet(out.dataset(f"_staging/{part}/files"))
 
-    stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), out.dataset(f"_staging/{part}"))
+    arrived = tables.restrict_id_range(files).restrict_files(files)
+    stages = stage_typed(spark, typed_orders(arrived), out.dataset(f"_staging/{part}"))
     stamp_processing_time(stages.clean, batch_ts).write.mode("overwrite").parquet(out.dataset(f"clean/{part}"))
     stages.invalid.write.mode("overwrite").parquet(out.dataset(f"invalid/{part}"))
     (

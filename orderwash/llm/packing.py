@@ -24,6 +24,8 @@ from orderwash.llm.textarrays import LETTERS, SPACED, find_words, mix, slices
 
 #: Pieces that are packed together, on average.
 GROUP_PIECES = 4096
+#: What is returned of each piece.
+PLACES = ["doc_id", "piece", "n_words", "begin", "chars", "bin_id", "bin_offset"]
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[tuple[int, int]]:
@@ -60,8 +62,11 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
     return out
 
 
-def _pieces(capacity: int):
-    """Documents in pieces of up to `capacity` words that together make up the whole text."""
+def _pieces(capacity: int, texts: bool):
+    """Documents in pieces of up to `capacity` words that together make up the whole text.
+
+    With `texts`, each piece carries its own part of the text.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -70,38 +75,41 @@ def _pieces(capacity: int):
             clusters = np.zeros(letters.rows, np.uint64)
             np.add.at(clusters, letters.row, mix(letters.hash + mix(place)))
             chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-            rows, piece, n_words, begin, length = [], [], [], [], []
+            rows, piece, n_words, begin, length, parts = [], [], [], [], [], []
             for row, (count, first) in enumerate(zip(words.counts.tolist(), words.first.tolist())):
                 starts = words.start[first : first + count : capacity].copy()
                 if count:
                     starts[0] = words.offsets[row]
-                    at = chars[np.append(starts, words.offsets[row + 1])]
+                    cuts = np.append(starts, words.offsets[row + 1])
+                    at = chars[cuts]
                     rows += [row] * len(starts)
                     piece += range(len(starts))
                     n_words += [min(capacity, count - k) for k in range(0, count, capacity)]
                     begin += (at[:-1] - at[0]).tolist()
                     length += np.diff(at).tolist()
+                    if texts:
+                        parts += [words.data[a:b].tobytes().decode() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             taken = batch.select(["doc_id", "source"]).take(pa.array(rows, pa.int64()))
             arrays = [pa.array(x, pa.int64()) for x in (piece, n_words, begin, length, clusters.view(np.int64)[rows] if rows else [])]
-            yield pa.RecordBatch.from_arrays([*taken.columns, *arrays], ["doc_id", "source", "piece", "n_words", "begin", "chars", "cluster"])
+            names = ["doc_id", "source", "piece", "n_words", "begin", "chars", "cluster"]
+            if texts:
+                arrays.append(pa.array(parts, pa.string()))
+                names.append("text")
+            yield pa.RecordBatch.from_arrays([*taken.columns, *arrays], names)
 
     return cut
 
 
-def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
-    """Pack all texts into sequences of up to `capacity` words.
+def _staged_pieces(docs: DataFrame, capacity: int, texts: bool) -> DataFrame:
+    """The pieces of all documents, each with a number of its own in `row`."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"))
+    schema = "doc_id long, source string, piece long, n_words long, begin long, chars long, cluster long" + ", text string" * texts
+    pieces = docs.mapInArrow(_pieces(capacity, texts), schema)
+    return staged(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
 
-    `docs` needs `doc_id` (integer), `text` and `source`; other columns are ignored. Longer texts are cut
-    into pieces. Texts that differ only in case and punctuation are copies of each other; null sources
-    count as one source.
 
-    Returns a row for each piece: `doc_id`, `piece` (from 0), `n_words`, `begin` and `chars` (where it
-    stands in the text, in characters), `bin_id` (the sequence) and `bin_offset` (words before it there).
-    Texts without words (null, empty, blank) have no piece. Repeated rows are packed as copies.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"))
-    pieces = docs.mapInArrow(_pieces(capacity), "doc_id long, source string, piece long, n_words long, begin long, chars long, cluster long")
-    pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+def _fill(pieces: DataFrame, capacity: int, per_source: int) -> DataFrame:
+    """The place of each piece: its `row` and the columns that `pack` returns."""
     groups = max(1, ceil(pieces.count() / GROUP_PIECES))
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
@@ -111,15 +119,28 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFram
         number, offset = zip(*bins)
         group["bin_id"] = group["group"] * 2**32 + np.array(number)
         group["bin_offset"] = offset
-        return group[["doc_id", "piece", "n_words", "begin", "chars", "bin_id", "bin_offset"]].astype({"doc_id": "Int64"})
+        return group[["row", *PLACES]].astype({"doc_id": "Int64"})
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-    return grouped.groupBy("group").applyInPandas(fill, "doc_id long, piece long, n_words long, begin long, chars long, bin_id long, bin_offset long")
+    grouped = pieces.drop("text").withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    return grouped.groupBy("group").applyInPandas(fill, ", ".join(f"{name} long" for name in ["row", *PLACES]))
+
+
+def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
+    """Pack all texts into sequences of up to `capacity` words.
+
+    `docs` needs `doc_id` (integer), `text` and `source`; other columns are ignored. Longer texts are cut
+    into pieces. Texts that differ only in case and punctuation are copies of each other; null sources
+    count as one source.
+
+    Returns a row for each piece: `doc_id`, `piece` (from 0), `n_words`, `begin` and `chars` (where it
+    stands in the text, in characters), `bin_id` (the sequence) and `bin_offset` (words before it there).
+    Texts without words (null, empty, blank) have no piece. Repeated rows are packed as copies.
+    """
+    return _fill(_staged_pieces(docs, capacity, texts=False), capacity, per_source).drop("row")
 
 
 def packed_texts(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
     """The result of `pack` with the `text` of each piece. Joined in the order of `piece`, the pieces
-    of a document make up its whole text. Needs a doc_id of its own for each document."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    piece = F.substring("text", F.col("begin").cast("int") + 1, F.col("chars").cast("int"))
-    return pack(docs, capacity, per_source).join(texts, "doc_id").withColumn("text", piece)
+    of a document make up its whole text. Rows without a doc_id or with a repeated one keep their own text."""
+    pieces = _staged_pieces(docs, capacity, texts=True)
+    return _fill(pieces, capacity, per_source).join(pieces.select("row", "text"), "row").select(*PLACES, "text")

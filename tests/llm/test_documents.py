@@ -144,6 +144,14 @@ def test_packing(docs, rows):
     assert whole.to_dict() == {r[0]: r[1] for r in rows if r[1] and r[1].strip() and r[0] not in (3, None)}
 
 
+def test_packed_texts_keep_rows_without_an_own_doc_id(spark):
+    rows = [(None, "no id a b c", "s"), (None, "other text d", "s"), (5, "first of five", "s"), (5, "second e f g h i j", "s"), (5, "first of five", "t")]
+    packed = packed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=5).collect()
+    expected = [(None, "no id a b c"), (None, "other text d"), (5, "first of five"), (5, "first of five"), (5, "second e f g h "), (5, "i j")]
+    assert sorted(((r.doc_id, r.text) for r in packed), key=str) == sorted(expected, key=str)
+    assert all(len(r.text) == r.chars and len(r.text.split()) == r.n_words for r in packed)
+
+
 def test_shuffle(docs):
     found = shuffle_into_shards(docs, 8).toPandas()
     sizes = found.groupby("shard")["slot"].agg(["count", "min", "max", "nunique"])

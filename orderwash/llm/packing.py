@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences of one length.
 
 Each piece goes to the fullest sequence that has room for it and doesn't conflict: no sequence holds
-two copies of a text, or more than a few pieces of one source, so the model doesn't see them in
-one context. Packing groups of a few thousand pieces on their own wastes about one sequence each and
+two copies or near copies of a text, or more than a few pieces of one source, so the model doesn't
+see them in one context. Packing groups of a few thousand pieces on their own wastes about one sequence each and
 lets the groups run in parallel.
 """
 
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwash.llm.components import components
+from orderwash.llm.near_duplicates import near_duplicates
 from orderwash.llm.scratch import staged
 from orderwash.llm.textarrays import LETTERS, SPACED, find_words, mix, slices
 
@@ -65,15 +67,16 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
 def _pieces(capacity: int, texts: bool):
     """Documents in pieces of up to `capacity` words that together make up the whole text.
 
-    With `texts`, each piece carries its own part of the text.
+    `same` is equal for texts that differ only in case and punctuation. With `texts`, each piece carries
+    its own part of the text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, letters = find_words(batch.column("text"), SPACED), find_words(batch.column("text"), LETTERS)
             place = (np.arange(len(letters.hash)) - letters.first[letters.row]).astype(np.uint64)
-            clusters = np.zeros(letters.rows, np.uint64)
-            np.add.at(clusters, letters.row, mix(letters.hash + mix(place)))
+            same = np.zeros(letters.rows, np.uint64)
+            np.add.at(same, letters.row, mix(letters.hash + mix(place)))
             chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
             rows, piece, n_words, begin, length, parts = [], [], [], [], [], []
             for row, (count, first) in enumerate(zip(words.counts.tolist(), words.first.tolist())):
@@ -89,9 +92,9 @@ def _pieces(capacity: int, texts: bool):
                     length += np.diff(at).tolist()
                     if texts:
                         parts += [words.data[a:b].tobytes().decode() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-            taken = batch.select(["doc_id", "source"]).take(pa.array(rows, pa.int64()))
-            arrays = [pa.array(x, pa.int64()) for x in (piece, n_words, begin, length, clusters.view(np.int64)[rows] if rows else [])]
-            names = ["doc_id", "source", "piece", "n_words", "begin", "chars", "cluster"]
+            taken = batch.select(["row", "doc_id", "source"]).take(pa.array(rows, pa.int64()))
+            arrays = [pa.array(x, pa.int64()) for x in (piece, n_words, begin, length, same.view(np.int64)[rows] if rows else [])]
+            names = ["row", "doc_id", "source", "piece", "n_words", "begin", "chars", "same"]
             if texts:
                 arrays.append(pa.array(parts, pa.string()))
                 names.append("text")
@@ -100,20 +103,40 @@ def _pieces(capacity: int, texts: bool):
     return cut
 
 
-def _staged_pieces(docs: DataFrame, capacity: int, texts: bool) -> DataFrame:
-    """The pieces of all documents, each with a number of its own in `row`."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"))
-    schema = "doc_id long, source string, piece long, n_words long, begin long, chars long, cluster long" + ", text string" * texts
-    pieces = docs.mapInArrow(_pieces(capacity, texts), schema)
-    return staged(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in `row`, as a doc_id can be null or repeated."""
+    source = F.col("source").cast("string").alias("source")
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), source, "text"), "numbered")
 
 
-def _fill(pieces: DataFrame, capacity: int, per_source: int) -> DataFrame:
-    """The place of each piece: its `row` and the columns that `pack` returns."""
+def _cut(docs: DataFrame, capacity: int, texts: bool = False) -> DataFrame:
+    schema = "row long, doc_id long, source string, piece long, n_words long, begin long, chars long, same long"
+    return docs.mapInArrow(_pieces(capacity, texts), schema + ", text string" * texts)
+
+
+def _clusters(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """A number for each `row` that it shares with all copies and near copies of its text.
+
+    Punctuation belongs to the words of near copies, so groups of them that hold texts equal but for
+    punctuation are joined.
+    """
+    near = near_duplicates(docs.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("near"))
+    rows = staged(pieces.where("piece = 0").select("row", "same").join(near, "row"), "clusters")
+    groups = rows.select("same", "near").distinct()
+    split = groups.groupBy("same").agg(F.min("near").alias("low"), F.max("near").alias("high")).where("low < high")
+    joined = components(groups.join(split, "same").select(F.col("near").alias("a"), F.col("low").alias("b")))
+    joined = joined.withColumnRenamed("id", "near")
+    return rows.join(joined, "near", "left").select("row", F.coalesce("component", "near").alias("cluster"))
+
+
+def _fill(docs: DataFrame, capacity: int, per_source: int) -> DataFrame:
+    """The place of each piece of numbered documents: its `row` and the columns that `pack` returns."""
+    pieces = staged(_cut(docs, capacity), "pieces")
     groups = max(1, ceil(pieces.count() / GROUP_PIECES))
+    pieces = pieces.join(_clusters(docs, pieces), "row")
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["n_words", "row"], ascending=[False, True])
+        group = group.sort_values(["n_words", "row", "piece"], ascending=[False, True, True])
         keys = group["source"].where(group["source"].notna(), None).tolist()
         bins = best_fit(group["n_words"].tolist(), keys, group["cluster"].tolist(), capacity, per_source)
         number, offset = zip(*bins)
@@ -121,7 +144,7 @@ def _fill(pieces: DataFrame, capacity: int, per_source: int) -> DataFrame:
         group["bin_offset"] = offset
         return group[["row", *PLACES]].astype({"doc_id": "Int64"})
 
-    grouped = pieces.drop("text").withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
     return grouped.groupBy("group").applyInPandas(fill, ", ".join(f"{name} long" for name in ["row", *PLACES]))
 
 
@@ -129,18 +152,19 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFram
     """Pack all texts into sequences of up to `capacity` words.
 
     `docs` needs `doc_id` (integer), `text` and `source`; other columns are ignored. Longer texts are cut
-    into pieces. Texts that differ only in case and punctuation are copies of each other; null sources
-    count as one source.
+    into pieces. Texts that differ only in case and punctuation are copies of each other, and so are texts
+    that `near_duplicates` links; null sources count as one source.
 
     Returns a row for each piece: `doc_id`, `piece` (from 0), `n_words`, `begin` and `chars` (where it
     stands in the text, in characters), `bin_id` (the sequence) and `bin_offset` (words before it there).
     Texts without words (null, empty, blank) have no piece. Repeated rows are packed as copies.
     """
-    return _fill(_staged_pieces(docs, capacity, texts=False), capacity, per_source).drop("row")
+    return _fill(_numbered(docs), capacity, per_source).drop("row")
 
 
 def packed_texts(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
     """The result of `pack` with the `text` of each piece. Joined in the order of `piece`, the pieces
     of a document make up its whole text. Rows without a doc_id or with a repeated one keep their own text."""
-    pieces = _staged_pieces(docs, capacity, texts=True)
-    return _fill(pieces, capacity, per_source).join(pieces.select("row", "text"), "row").select(*PLACES, "text")
+    docs = _numbered(docs)
+    texts = _cut(docs, capacity, texts=True).select("row", "piece", "text")
+    return _fill(docs, capacity, per_source).join(texts, ["row", "piece"]).select(*PLACES, "text")

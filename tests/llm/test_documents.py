@@ -152,6 +152,14 @@ def test_packed_texts_keep_rows_without_an_own_doc_id(spark):
     assert all(len(r.text) == r.chars and len(r.text.split()) == r.n_words for r in packed)
 
 
+def test_near_copies_are_packed_apart(spark):
+    own = words(np.random.default_rng(3), 80)
+    texts = [" ".join(own), " ".join([*own[:40], "new", *own[41:]]), ", ".join(own), "a text of its own"]
+    packed = pack(spark.createDataFrame([(k, text, f"s{k}") for k, text in enumerate(texts)], "doc_id long, text string, source string"))
+    bins = {r.doc_id: r.bin_id for r in packed.collect()}
+    assert len({bins[0], bins[1], bins[2]}) == 3 and bins[3] in (bins[0], bins[1], bins[2])
+
+
 def test_shuffle(docs):
     found = shuffle_into_shards(docs, 8).toPandas()
     sizes = found.groupby("shard")["slot"].agg(["count", "min", "max", "nunique"])

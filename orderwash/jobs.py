@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -515,35 +515,49 @@ def incremental_retry_after_failure(
 ) -> DataFrame:
     """Rehearse recovery: a watcher-driven run fails before its commit and the next poll retries.
 
-    The watcher takes its manifest from the poll before ``failed_poll`` (by default the first poll
-    that finds changed files), runs that poll's files and fails when their outputs are written but
-    not committed, then handles the next poll. Returns the clean rows of the committed runs, tagged
-    with run_id: the retry holds the failed run's files, each once, with what changed since.
+    All polls are handled. At ``failed_poll`` (by default the first poll that finds changed files) the
+    run fails when its outputs are written but not committed, and the next poll picks its files up
+    again. The polls after it go on from the manifest saved then. Returns the clean rows of the committed
+    runs, tagged with run_id; a file version that several runs cleaned is returned from the first.
     """
+    from orderwash.plans.runs import replay_watcher
     from orderwash.plans.watch import RunFailed, Watcher
 
     t = _tables(spark, root)
-    live = Watcher(spark, t, output_root or _run_root(spark, "retry"))
-    polls = watcher.poll_sequence(t.file_snapshots)
-    if failed_poll is None:
-        plan = watcher.plan_decisions(t.file_snapshots)
-        failed_poll = plan.where(F.col("decision") == "process").agg(F.min("poll_id")).first()[0]
-    if failed_poll is None:
+    base = (output_root or _run_root(spark, "retry")).rstrip("/")
+    live = Watcher(spark, t, base)
+    if t.file_snapshots.isEmpty():
         return live.committed_runs()
-    before, after = polls.agg(
-        F.max(F.when(F.col("poll_id") < failed_poll, F.col("poll_id"))),
-        F.min(F.when(F.col("poll_id") > failed_poll, F.col("poll_id"))),
-    ).first()
+
+    def replay(polls: Column, manifest: DataFrame | None = None):
+        part = LandingTables(spark, root, file_snapshots=t.file_snapshots.where(polls))
+        return replay_watcher(spark, part, f"{base}/replay", manifest=manifest)
 
     def listing(poll_id: int) -> DataFrame:
         return t.file_snapshots.where(F.col("poll_id") == poll_id)
 
-    live.tick(listing(before))
-    try:
-        live.tick(listing(failed_poll), fail_run=True)
-    except RunFailed:
-        live.tick(listing(failed_poll if after is None else after))
-    return live.committed_runs()
+    if failed_poll is None:
+        plan = watcher.plan_decisions(t.file_snapshots)
+        failed_poll = plan.where(F.col("decision") == "process").agg(F.min("poll_id")).first()[0]
+    before, after = watcher.poll_sequence(t.file_snapshots).agg(
+        F.max(F.when(F.col("poll_id") < F.lit(failed_poll), F.col("poll_id"))),
+        F.min(F.when(F.col("poll_id") > F.lit(failed_poll), F.col("poll_id"))),
+    ).first()
+    if before is None:  # no run that could fail
+        done = replay(F.lit(True))
+    else:
+        replay(F.col("poll_id") < failed_poll)
+        live.tick(listing(before))
+        handled = failed_poll
+        try:
+            live.tick(listing(failed_poll), fail_run=True)
+        except RunFailed:
+            handled = failed_poll if after is None else after
+            live.tick(listing(handled))
+        done = replay(F.col("poll_id") > handled, live.saved_manifest())
+    runs = live.committed_runs().unionByName(done.read_runs_clean(spark).withColumnRenamed("poll_id", "run_id"))
+    first = runs.groupBy("file_id").agg(F.min("run_id").alias("run_id"))
+    return runs.join(first, ["file_id", "run_id"], "left_semi")
 
 
 def flat_file_reports(

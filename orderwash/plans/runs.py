@@ -370,22 +370,25 @@ def replay_watcher(
     root: str,
     fmt: str = "parquet",
     generated_at: dt.datetime | None = None,
+    manifest: DataFrame | None = None,
 ) -> ReplayOutputs:
     """Run the watcher over the polls it has not handled yet, in one pass.
 
     Every poll whose plan says 'process' or 'process_all' is a run with run_id = poll_id and
     run_ts = polled_at. Each dataset is partitioned by run_id, so the number of Spark jobs does
     not grow with the number of runs or files. The manifest each poll saves is kept as
-    ``manifest/poll_id=<id>``; a later replay under the same ``root`` starts from the last one. The
-    plan is recorded last, so a replay that fails is done again and replaces what it wrote.
+    ``manifest/poll_id=<id>``; a later replay under the same ``root`` starts from the last one, or
+    from ``manifest`` if another watcher has handled polls since. The plan is recorded last, so a
+    replay that fails is done again and replaces what it wrote.
     """
     out = ReplayOutputs(root.rstrip("/"), fmt)
-    snapshots, manifest = tables.file_snapshots, None
+    snapshots = tables.file_snapshots
     if written_numbers(spark, out.dataset("plan"), "through="):
         saved = F.when(F.col("decision") != "skip", F.col("poll_id"))
         last, version = out.read_plan(spark).agg(F.max("poll_id"), F.max(saved)).first()
         snapshots = snapshots.where(F.col("poll_id") > last)
-        manifest = out.read_manifests(spark).where(F.col("poll_id") == version)
+        if manifest is None:
+            manifest = out.read_manifests(spark).where(F.col("poll_id") == version)
     through = snapshots.agg(F.max("poll_id")).first()[0]
     if through is None:
         return out

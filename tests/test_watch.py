@@ -57,6 +57,19 @@ def test_retry_job_returns_each_file_once(spark, sf0001):
     assert runs.groupBy("file_id", "line_no").count().where("count > 1").isEmpty()
 
 
+def test_retry_job_goes_on_through_all_polls(spark, sf0001):
+    tables = LandingTables.load(spark, sf0001)
+    plan = {r["poll_id"]: r["decision"] for r in watcher.plan_decisions(tables.file_snapshots).collect()}
+    failed = min(p for p, decision in plan.items() if decision == "process")
+    undisturbed = jobs.clean_orders_incremental(spark, sf0001).where(F.col("poll_id") != failed)
+    columns = ["file_id", "line_no", "order_id", "sales"]
+    expected = undisturbed.select(columns).distinct()
+    found = jobs.incremental_retry_after_failure(spark, sf0001)
+    assert expected.exceptAll(found.select(columns)).isEmpty()
+    retry = min(p for p in plan if p > failed)
+    assert not found.where(F.col("run_id") > retry).isEmpty()
+
+
 def _poll(spark, poll_id, names):
     day = dt.datetime(2026, 1, poll_id)
     rows = [(poll_id, day, f"/in/{n}", day, None, 1) for n in names]

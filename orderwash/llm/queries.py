@@ -9,10 +9,13 @@ from orderwash.llm.contamination import find_leaks
 from orderwash.llm.grades import grade_documents
 from orderwash.llm.language import identify_language
 from orderwash.llm.line_dedup import drop_repeated_lines
+from orderwash.llm.mixture import count_words, mix_sources
 from orderwash.llm.near_duplicates import near_duplicates
 from orderwash.llm.packing import pack
 from orderwash.llm.personal_data import KINDS, find_personal_data
 from orderwash.llm.repetition import repetition_rules
+from orderwash.llm.resampling import resample
+from orderwash.llm.search import search
 from orderwash.llm.shuffle import shuffle_into_shards
 from orderwash.llm.toxicity import score_toxicity
 
@@ -105,3 +108,23 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to other documents, and a digest of what stays."""
     docs = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times all words takes, with sources weighing 3, 1, 2 in turn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", count_words("text").alias("n_words"))
+    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2)
+    taken = (F.col("mix.n_words") * F.col("mix.copies")).alias("taken")
+    return mixed.select("doc_id", F.col("mix.n_words").alias("size"), F.col("mix.source_words").alias("source_size"), "mix.target", taken)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each test item best."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they resemble the test items, with the weight of all others."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    drawn = resample(docs, _table(spark, folder, "benchmark"), percent=10, min_words=20)
+    return drawn.select("doc_id", "draw.n_features", "draw.weight", "draw.score", "draw.rank")

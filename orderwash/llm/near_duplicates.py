@@ -57,55 +57,67 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[cuts]
 
 
-def _walks(hashes: np.ndarray, begins: np.ndarray, threshold: int) -> list[list[np.ndarray]]:
-    """Per tree the paths of all sets, as one array of node keys for each of DEPTHS.
+def _walks(hashes: np.ndarray, begins: np.ndarray, threshold: int, depths: tuple[int, ...]) -> np.ndarray:
+    """The nodes of all sets at some depths, as an array of sets by paths by depths.
 
-    The second hash function of a node exists for a share of nodes that makes 1/threshold on average;
-    where it doesn't, its path repeats the first one's.
+    The second child of a node exists for a share of nodes that makes 1/threshold on average; where it
+    doesn't, its path repeats the first one's. The least and the greatest token under one hash function
+    name the two.
     """
-    rng, paths = np.random.default_rng(11), []
-    share = np.uint64(int((100 / threshold - 1) * 2**32))
+    paths, share = [], np.uint64(int((100 / threshold - 1) * 2**32))
     for tree in range(TREES):
+        rng = np.random.default_rng([11, tree])
         heads: list[list[np.ndarray]] = [[np.full(len(begins), tree, np.uint64)]]
-        for depth in range(1, DEPTHS[-1] + 1):
-            multipliers = rng.integers(0, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            least = [mix(np.minimum.reduceat(hashes * m, begins)) for m in multipliers]
+        for depth in range(1, depths[-1] + 1):
+            tokens = hashes * (rng.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+            least, greatest = mix(np.minimum.reduceat(tokens, begins)), mix(np.maximum.reduceat(tokens, begins))
             grown = []
             for *seen, node in heads:
-                first = mix(node * np.uint64(31) + least[0])
-                second = np.where(mix(node) >> np.uint64(32) < share, mix(node * np.uint64(37) + least[1]), first)
-                keep = [*seen, node] if depth - 1 in DEPTHS else seen
+                first = mix(node * np.uint64(31) + least)
+                second = np.where(mix(node) >> np.uint64(32) < share, mix(node * np.uint64(37) + greatest), first)
+                keep = [*seen, node] if depth - 1 in depths else seen
                 grown += [[*keep, first], [*keep, second]]
             heads = grown
         paths += heads
-    return paths
+    return np.array(paths).view(np.int64).transpose(2, 0, 1)
 
 
 def _profile(threshold: int, width: int):
+    """Each text's number of shingles, a fingerprint of the set, and its nodes at the first depth."""
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, cuts = shingle_sets(find_words(batch.column("text"), SPACED), width)
             counts = np.diff(cuts)
             full = np.flatnonzero(counts)
             a, b = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
-            none = np.zeros(0, np.int64)
-            top, deep = [none] * len(counts), [none] * len(counts)
+            nodes = [np.zeros(0, np.int64)] * len(counts)
             if len(full):
                 begins = cuts[full]
                 a[full] = np.add.reduceat(mix(hashes), begins).view(np.int64)
                 b[full] = np.bitwise_xor.reduceat(mix(hashes + np.uint64(1)), begins).view(np.int64)
-                paths = np.array(_walks(hashes, begins, threshold)).view(np.int64).transpose(2, 0, 1)
-                for row, own in zip(full.tolist(), paths):
-                    deep[row] = np.unique(own, axis=0)
-                    top[row] = np.unique(own[:, 0])
+                for row, own in zip(full.tolist(), _walks(hashes, begins, threshold, DEPTHS[:1])):
+                    nodes[row] = np.unique(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(a), pa.array(b), _lists(top), _lists([np.ravel(x) for x in deep])],
-                ["id", "n", "set_a", "set_b", "top", "deep"],
+                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(a), pa.array(b), _lists(nodes)], ["id", "n", "set_a", "set_b", "nodes"]
             )
 
     return profile
 
 
+def _deeper(threshold: int, width: int):
+    """Each text's paths from the nodes listed in `far`, with the node at every one of DEPTHS."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, cuts = shingle_sets(find_words(batch.column("text"), SPACED), width)
+            far = [x.values.to_numpy() for x in batch.column("far")]
+            paths = [np.unique(own[np.isin(own[:, 0], some)], axis=0).ravel() for own, some in zip(_walks(hashes, cuts[:-1], threshold, DEPTHS), far)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(paths)], ["id", "deep"])
+
+    return walk
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     flat = np.concatenate([np.zeros(0, np.int64), *rows])
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(flat))
@@ -170,7 +182,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, width: int = 5) -> Dat
 
     `docs` needs `doc_id` (integer) and `text`; other columns are ignored. `threshold` is the least
     Jaccard similarity in percent, `width` the number of words in a shingle. Words are split at white
-    space and compared without regard to the case of A-Z.
+    space and compared without regard to the case of A-Z. Links are never wrong. Of pairs right at the
+    threshold, about four in a million are missed, and up to seven in a thousand of those that can only meet
+    in nodes large down to the last depth; more alike pairs are missed less.
 
     Returns `doc_id, n_shingles, component_id, kept` for each row: the size of the set, the smallest
     doc_id reachable over links, and whether that is the document's own. Texts without words (null,
@@ -178,27 +192,31 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, width: int = 5) -> Dat
     doc_id can be linked by an equal set only; `component_id` is null if no other row of the set has one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    profiles = staged(
-        docs.mapInArrow(_profile(threshold, width), "id long, n long, set_a long, set_b long, top array<long>, deep array<long>"),
-        "shingles",
-    )
+    profiles = staged(docs.mapInArrow(_profile(threshold, width), "id long, n long, set_a long, set_b long, nodes array<long>"), "shingles")
     equal = ["n", "set_a", "set_b"]
-    sets = profiles.where("n > 0").groupBy(*equal).agg(F.min_by(F.struct("id", "top", "deep"), "id").alias("one"))
+    sets = profiles.where("n > 0").groupBy(*equal).agg(F.min_by(F.struct("id", "nodes"), "id").alias("one"))
     sets = staged(sets.where("one.id is not null").select("one.*", *equal), "sets")
 
-    rows, leaves = sets.select("id", F.explode("top").alias("node")), []
+    rows = sets.select("id", F.explode("nodes").alias("node"))
+    nodes = _nodes(rows)
+    # Texts move once. The list of ids grows with the table, so it isn't sent to all machines.
+    met = rows.join(nodes, "node").groupBy("id").agg(F.collect_set(F.when(F.col("size") > LEAF, F.col("node"))).alias("far"))
+    texts = staged(docs.join(met.hint("merge"), "id"), "texts")
+    leaves, deep = [], None
     for depth in range(len(DEPTHS)):
-        nodes = _nodes(rows)
         small = rows.join(nodes.where(F.col("size") <= LEAF), "node")
         leaves.append(small.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids"))
         large = nodes.where(F.col("size") > LEAF)
         if large.isEmpty():
             break
         if depth + 1 < len(DEPTHS):
+            if deep is None:
+                deep = staged(texts.where("size(far) > 0").mapInArrow(_deeper(threshold, width), "id long, deep array<long>"), "deep")
             step = len(DEPTHS)
             paths = F.expr(f"transform(sequence(0, int(size(deep) / {step}) - 1), i -> struct(deep[i * {step} + {depth}] as node, deep[i * {step} + {depth + 1}] as next))")
-            walks = sets.select("id", F.explode(F.array_distinct(paths)).alias("path")).select("id", "path.*")
+            walks = deep.select("id", F.explode(F.array_distinct(paths)).alias("path")).select("id", "path.*")
             rows = staged(walks.join(large, "node").select("id", F.col("next").alias("node")).distinct(), "walks")
+            nodes = _nodes(rows)
     small = leaves[0]
     for more in leaves[1:]:
         small = small.union(more)
@@ -206,9 +224,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, width: int = 5) -> Dat
     small = small.distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
     small = staged(small.withColumn("probe", F.lit(True)), "leaves")
     last = rows.join(large, "node").select("node", "id", "size")
-    # The list of ids grows with the table, so it isn't sent to all machines. Texts move once.
-    met = small.select("id").union(last.select("id")).distinct().hint("merge")
-    texts = staged(docs.join(met, "id", "left_semi"), "texts")
+    texts = texts.select("id", "text")
     links = _links(small, texts, threshold, width)
     if not large.isEmpty():
         links = _link_large(last, links, texts, threshold, width)

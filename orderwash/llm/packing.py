@@ -120,8 +120,8 @@ def _clusters(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     Punctuation belongs to the words of near copies, so groups of them that hold texts equal but for
     punctuation are joined.
     """
-    near = near_duplicates(docs.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("near"))
-    rows = staged(pieces.where("piece = 0").select("row", "same").join(near, "row"), "clusters")
+    near = near_duplicates(docs.select(F.col("row").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("near"))
+    rows = staged(pieces.where("piece = 0").select("row", "same").distinct().join(near, "row"), "clusters")
     groups = rows.select("same", "near").distinct()
     split = groups.groupBy("same").agg(F.min("near").alias("low"), F.max("near").alias("high")).where("low < high")
     joined = components(groups.join(split, "same").select(F.col("near").alias("a"), F.col("low").alias("b")))
@@ -130,7 +130,7 @@ def _clusters(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _fill(docs: DataFrame, capacity: int, per_source: int) -> DataFrame:
-    """The place of each piece of numbered documents: its `row` and the columns that `pack` returns."""
+    """The place of each piece of documents with a key in `row`: the key and the columns that `pack` returns."""
     pieces = staged(_cut(docs, capacity), "pieces")
     groups = max(1, ceil(pieces.count() / GROUP_PIECES))
     pieces = pieces.join(_clusters(docs, pieces), "row")
@@ -144,7 +144,9 @@ def _fill(docs: DataFrame, capacity: int, per_source: int) -> DataFrame:
         group["bin_offset"] = offset
         return group[["row", *PLACES]].astype({"doc_id": "Int64"})
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
+    # Rows without a doc_id can be equal in great numbers.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row", "piece", own), F.lit(groups)))
     return grouped.groupBy("group").applyInPandas(fill, ", ".join(f"{name} long" for name in ["row", *PLACES]))
 
 
@@ -159,7 +161,9 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFram
     stands in the text, in characters), `bin_id` (the sequence) and `bin_offset` (words before it there).
     Texts without words (null, empty, blank) have no piece. Repeated rows are packed as copies.
     """
-    return _fill(_numbered(docs), capacity, per_source).drop("row")
+    own = F.xxhash64("doc_id", "text").alias("row")  # equal for repeated rows, which are copies
+    docs = docs.select(own, F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    return _fill(docs, capacity, per_source).drop("row")
 
 
 def packed_texts(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:

@@ -95,15 +95,17 @@ def resample(
     words, repeats included; words are runs of letters and digits without regard to the case of A-Z. Of the
     documents with `min_words` or more, `percent` per cent are drawn, rounded down.
 
-    Returns the columns of `docs` and the struct `draw`, which replaces a column of that name:
-    `n_features`, `weight`, `score` (the weight with noise, both in thousandths) and `rank`, from 1 in falling
-    order of score, ties by doc_id, and null for documents not drawn. Null and empty texts have no features and weight 0. The
-    noise depends on `seed` and doc_id alone; documents without one share theirs, and come last in ties.
+    Returns the columns of `docs` but the text, which would only be moved about, and the struct `draw`, which
+    replaces a column of that name: `n_features`, `weight`, `score` (the weight with noise, both in
+    thousandths) and `rank`, from 1 in falling order of score, ties by doc_id, and null for documents not drawn.
+    Null and empty texts have no features and weight 0. The noise depends on `seed` and doc_id alone; documents
+    without one share theirs, and come last in ties.
     """
     docs = docs.drop("draw")
     gains = bucket_gains(count_buckets(docs, buckets, longest), count_buckets(targets, buckets, longest))
     found = "n_words long, n_features long, weight long"
-    schema = T.StructType([*docs.schema.fields, T.StructField("draw", T._parse_datatype_string(found))])
+    names = [name for name in docs.columns if name != "text"]
+    schema = T.StructType([*(x for x in docs.schema.fields if x.name != "text"), T.StructField("draw", T._parse_datatype_string(found))])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Buckets(buckets)
@@ -113,7 +115,7 @@ def resample(
             np.add.at(weight, row, gains[own])
             counts = [n_words, np.bincount(row, minlength=batch.num_rows), weight]
             draw = pa.StructArray.from_arrays([pa.array(x) for x in counts], ["n_words", "n_features", "weight"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, draw], schema.names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), draw], schema.names)
 
     uniform = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((uniform.cast("double") + 0.5) / 2.0**32)))
@@ -127,4 +129,4 @@ def resample(
     rest = weighed.where(~enough).select(F.struct("*").alias("row"), F.lit(None).cast("long").alias("place"))
     both = ranked.select("row", place.alias("place")).union(rest)
     draw = F.struct("row.draw.n_features", "row.draw.weight", "row.draw.score", F.col("place").alias("rank"))
-    return both.select(*[F.col(f"row.`{name}`") for name in docs.columns], draw.alias("draw"))
+    return both.select(*[F.col(f"row.`{name}`") for name in names], draw.alias("draw"))

@@ -137,7 +137,7 @@ def test_resampling_equals_its_definition(docs, items, rows):
     for k, r in enumerate(long[: len(long) // 4]):
         r[4] = k + 1
     drawn = resample(docs, items, percent=25, min_words=6, buckets=500, seed=7)
-    assert drawn.columns == ["doc_id", "text", "source", "mix", "rank", "score", "draw"]
+    assert drawn.columns == ["doc_id", "source", "mix", "rank", "score", "draw"]
     assert sorted(([r.doc_id, *r.draw] for r in drawn.collect()), key=str) == sorted(expected, key=str)
     pairs = sum(max(0, len(terms(r[1])) - 1) for r in rows)  # runs never reach into the next text
     assert resample(docs, items, longest=2).agg(F.sum("draw.n_features")).first()[0] == own.total() + pairs

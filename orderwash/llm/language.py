@@ -21,7 +21,9 @@ from orderwash.llm.terms import sample_classes
 from orderwash.llm.textarrays import slices
 
 ORDER = 4
-_OTHER = re.compile(r"[\W\d_]+")
+#: Numbers that patterns count among the letters, such as fractions and Roman numerals.
+_NUMERALS = "".join(x for x in map(chr, range(0x110000)) if x.isnumeric() and not x.isalpha() and not x.isdecimal())
+_OTHER = re.compile(rf"[\W\d_{_NUMERALS}]+")
 _MASKS = [np.uint64((1 << 16 * k) - 1) for k in range(ORDER + 1) if k < 4] + [np.uint64(2**64 - 1)]
 
 

@@ -29,7 +29,8 @@ from orderwash.llm.textarrays import slices, text_bytes
 KINDS = ("email", "ip", "card", "phone")
 _LABELS = len(KINDS) + 1
 _FEATURES = 1 << 13
-_ROUNDS = 8
+#: Messages run until none changes by more than this, or for so many rounds.
+_SETTLED, _ROUNDS = 0.01, 100
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _USER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,7 +39,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_TOKEN = re.compile(r"[^\s0-9@]*[0-9@]\S*")
+# A match can only begin after white space, so no character is tried as a beginning twice.
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _WORD = re.compile(r"[^\W\d_]+")
 
 Span = tuple[int, int, int]
@@ -59,7 +61,7 @@ def pattern_spans(text: str) -> list[Span]:
         if begin < match.start():
             found.append((begin, 0, last := match.end()))
     for match in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in match[0].split(".")):
+        if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in match[0].split("."))):
             found.append((match.start(), 1, match.end()))
     for kind, pattern, least, most in ((2, _CARD, 12, 19), (3, _PHONE, 9, 15)):
         for match in pattern.finditer(text):
@@ -156,7 +158,7 @@ class SkipChainField:
             adam.step({name: slope + decay * self.parameters[name] for name, slope in slopes.items()})
 
     def beliefs(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each token, after some rounds of messages."""
+        """Probability of each label for each token, once messages have reached all that they change."""
         own = self.parameters["looks"][np.array(graph.features)].sum(axis=1)
         chain, skip = _pairs(graph.chain), _pairs(graph.skip)
         source = np.concatenate([chain[:, 0], skip[:, 0], chain[:, 1], skip[:, 1]])
@@ -172,7 +174,9 @@ class SkipChainField:
             sent = (total[source] - messages[back])[:, :, None] + kinds[kind]
             peak = sent.max(axis=1)
             sent = np.log(np.exp(sent - peak[:, None]).sum(axis=1)) + peak
-            messages = (messages + sent - sent.max(axis=1, keepdims=True)) / 2
+            before, messages = messages, (messages + sent - sent.max(axis=1, keepdims=True)) / 2
+            if np.abs(messages - before).max() < _SETTLED:
+                break
         np.add.at(own, target, messages)
         return _softmax(own)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderwash.llm import queries
 from orderwash.llm.grades import grade_documents
 from orderwash.llm.language import KneserNey, grams, identify_language
-from orderwash.llm.personal_data import find_personal_data, pattern_spans
+from orderwash.llm.personal_data import Graph, SkipChainField, find_personal_data, pattern_spans
 from orderwash.llm.toxicity import score_toxicity
 
 
@@ -91,3 +91,26 @@ def test_held_out_accuracy(spark, sf001, query, truth, least):
     found = getattr(queries, query)(spark, folder).where("held_out").join(labels, "doc_id")
     predicted = "predicted" if truth == "toxic" else "lang_pred"
     assert found.agg(F.avg((F.col(predicted) == F.col(truth)).cast("int"))).first()[0] >= least
+
+
+def test_personal_data_in_texts_of_any_shape():
+    """Made-up texts: a very long number before an address, and a megabyte without white space."""
+    zeros = "0" * 5000
+    assert pattern_spans(f"{zeros}.1.1.1 {zeros}7.1.1.1 256.1.1.1") == [(0, 1, 5006), (5007, 1, 10014)]
+    graph = Graph()
+    graph.add(0, "7" + "x" * 1_000_000)
+    graph.add(0, "x" * 1_000_000 + " a@b c d1 e")
+    assert [b - a for a, b in graph.spans] == [1_000_001, 3, 2]
+
+
+def test_a_label_reaches_all_mentions_of_a_number():
+    """Forty mentions of a made-up number, of which only the first looks like a phone number."""
+    model, graph = SkipChainField(), Graph()
+    graph.add(0, "+5550100 x " + "5550100 y " * 40)
+    model.parameters["looks"][graph.features[0][0], 4] = 9
+    model.parameters["alike"] = 9 * np.eye(5)
+    assert (model.beliefs(graph).argmax(axis=1) == 4).all()
+
+
+def test_numerals_are_no_letters():
+    assert [len(grams([text])[0]) > 0 for text in ("½ ² Ⅷ 7", "½ a")] == [False, True]

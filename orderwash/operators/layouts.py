@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -133,9 +134,10 @@ def blank_line(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "") == ""
 
 
-def named_fields(lines: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:
+def named_fields(lines: DataFrame, names: DataFrame, columns: list[str], keep: Sequence[str] = ()) -> DataFrame:
     """Split CSV lines (file_id, line_no, text) into ``columns``, found by their place among the
-    file's header names (file_id, _names). A column the header lacks is NULL."""
+    file's header names (file_id, _names). A column the header lacks is NULL. ``keep`` names further
+    columns of ``names`` to add."""
     positions = [F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
     fields = lines.select("file_id", "line_no", csv_fields(F.col("text")).alias("_fields"))
 
@@ -143,27 +145,36 @@ def named_fields(lines: DataFrame, names: DataFrame, columns: list[str]) -> Data
         pos = F.col(f"_pos_{c}")
         return F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos)).alias(c)
 
-    joined = join_files(fields, names.select("file_id", *positions))
-    return joined.select("file_id", "line_no", *[field(c) for c in columns])
+    joined = join_files(fields, names.select("file_id", *keep, *positions))
+    return joined.select("file_id", "line_no", *keep, *[field(c) for c in columns])
+
+
+def csv_headers(lines: DataFrame) -> DataFrame:
+    """Per file of whole CSV lines (file_id, line_no, text): where its header stands (_at) and what it
+    names (_names). The first line that isn't blank is the header."""
+    filled = lines.where(~blank_line(F.col("text")))
+    first = filled.groupBy("file_id").agg(F.min_by("text", "line_no").alias("_header"), F.min("line_no").alias("_at"))
+    return first.select("file_id", "_at", F.transform(csv_fields("_header"), lambda n: F.lower(trim_spaces(n))).alias("_names"))
+
+
+def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines below each file's header that aren't blank, with the columns of ``headers`` but the names."""
+    filled = lines.where(~blank_line(F.col("text"))).select("file_id", "line_no", "text")
+    return join_files(filled, headers.drop("_names")).where("line_no > _at")
 
 
 def csv_text(lines: DataFrame) -> DataFrame:
     """Lines of whole CSV files (file_id, line_no, text) as canonical text columns.
 
-    The first line that isn't blank is a file's header. Files of the simple layout are mapped to
-    the order layout; all others bind their columns by name.
+    Files of the simple layout are mapped to the order layout; all others bind their columns by name.
     """
-    filled = lines.where(~blank_line(F.col("text")))
-    first = filled.groupBy("file_id").agg(F.min_by("text", "line_no").alias("_header"), F.min("line_no").alias("_at"))
-    files = first.select(
-        "file_id", "_at", F.transform(csv_fields("_header"), lambda n: F.lower(trim_spaces(n))).alias("_names")
-    )
+    files = csv_headers(lines)
 
     def has(n: str) -> Column:
         return F.coalesce(F.array_contains("_names", n), F.lit(False))
 
     simple = ~has("order_id") & has("id") & has("name") & has("amount")
-    data = join_files(filled, files.select("file_id", "_at", simple.alias("_simple"))).where("line_no > _at")
+    data = data_lines(lines, files.withColumn("_simple", simple))
     orders = named_fields(data.where("not _simple"), files, CANONICAL_COLUMNS)
     shorts = named_fields(data.where("_simple"), files, ["id", "name", "amount"])
     return order_text(orders).unionByName(adapt_simple_layout(shorts))

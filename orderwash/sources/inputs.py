@@ -6,22 +6,32 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from orderwash.operators.numbering import number_rows
 
 DEFAULT_GLOB = "/landing/orders/web/*.csv"
 
 
 def glob_to_regex(pattern: str) -> str:
-    """Anchored regular expression for a glob: '*' and '?' stay within one folder level."""
+    """Anchored regular expression for a glob.
+
+    '*' and '?' stay within one folder level, '[abc]', '[a-z]' and '[^a]' stand for one character, and
+    '{a,b}' for either text. A bracket that isn't closed stands for itself.
+    """
     out = []
-    for ch in pattern:
-        if ch == "*":
+    for part in re.findall(r"\[\^?[^\]/]+\]|\{[^{}/]*\}|.", pattern, re.DOTALL):
+        if len(part) > 1 and part[0] == "[":
+            inner = part[1:-1].replace("\\", r"\\").replace("[", r"\[").replace("&", r"\&")
+            out.append(f"(?!/)[{inner}]")
+        elif len(part) > 1:
+            out.append("(?:" + "|".join(glob_to_regex(p)[1:-2] for p in part[1:-1].split(",")) + ")")
+        elif part == "*":
             out.append("[^/]*")
-        elif ch == "?":
+        elif part == "?":
             out.append("[^/]")
         else:
-            out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+            out.append(re.escape(part))
+    return "^" + "".join(out) + r"\z"
 
 
 def select_inputs(
@@ -43,7 +53,4 @@ def select_inputs(
         )
     pattern = glob.strip() if glob is not None and glob.strip() else DEFAULT_GLOB
     matched = landing_files.where(F.col("path").rlike(glob_to_regex(pattern))).select("path").distinct()
-    # Numbering needs one ordered pass over the matched paths; it holds file paths, not data.
-    return matched.select(
-        F.row_number().over(Window.orderBy("path")).cast("int").alias("position"), "path"
-    )
+    return number_rows(matched, [F.col("path")]).select(F.col("position").cast("int").alias("position"), "path")

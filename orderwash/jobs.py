@@ -36,6 +36,13 @@ def _stages(spark: SparkSession, root: str) -> CleaningStages:
     return CleaningStages.build(normalize.typed_orders(_tables(spark, root)))
 
 
+def _written(spark: SparkSession, tables: LandingTables) -> CleaningStages:
+    """The stages over typed rows that are written first, for jobs that need duplicate or clean rows."""
+    from orderwash.plans.runs import stage_typed
+
+    return stage_typed(spark, normalize.typed_orders(tables), _run_root(spark, "stages"))
+
+
 # Layouts and typing -------------------------------------------------------------------------
 
 
@@ -141,12 +148,12 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every valid row whose file and key is shared by another valid row."""
-    return _stages(spark, root).duplicates
+    return _written(spark, _tables(spark, root)).duplicates
 
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     """One valid row per file and business key."""
-    return _stages(spark, root).clean
+    return _written(spark, _tables(spark, root)).clean
 
 
 DEFAULT_SOURCE_NAME = "orders_20260103_0000000.csv"
@@ -159,7 +166,7 @@ def duplicates_for_source(spark: SparkSession, root: str, name: str = DEFAULT_SO
     """
     t = _tables(spark, root)
     named = t.restrict_files(t.landing_files.where(F.col("name") == F.lit(name)))
-    return CleaningStages.build(normalize.typed_orders(named)).duplicates
+    return _written(spark, named).duplicates
 
 
 def distinct_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -169,12 +176,12 @@ def distinct_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate groups whose rows disagree outside the business key."""
-    return dedup.conflicting_duplicates(_stages(spark, root).valid)
+    return dedup.conflicting_duplicates(_written(spark, _tables(spark, root)).duplicates)
 
 
 def cross_file_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Business keys that survive cleaning in more than one file."""
-    return dedup.cross_file_repeats(_stages(spark, root).clean).select(
+    return dedup.cross_file_repeats(_written(spark, _tables(spark, root)).clean).select(
         "order_id", "product_id", "order_date", "customer_id", "file_count", "file_ids"
     )
 
@@ -285,7 +292,7 @@ def rewrite_changes(spark: SparkSession, root: str) -> DataFrame:
         pairs.select(F.col("new_file_id").alias("file_id"))
     )
     rewritten = t.restrict_files(versions)
-    return files.rewrite_changes(t.landing_files, CleaningStages.build(normalize.typed_orders(rewritten)).clean)
+    return files.rewrite_changes(t.landing_files, _written(spark, rewritten).clean)
 
 
 # Watcher --------------------------------------------------------------------------------------
@@ -316,12 +323,12 @@ def approx_distinct_keys_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_sales_quantiles_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of sales per file over clean rows."""
-    return sketches.approx_sales_quantiles_by_file(_stages(spark, root).clean)
+    return sketches.approx_sales_quantiles_by_file(_written(spark, _tables(spark, root)).clean)
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per order date over clean rows."""
-    return sketches.approx_distinct_customers_by_day(_stages(spark, root).clean)
+    return sketches.approx_distinct_customers_by_day(_written(spark, _tables(spark, root)).clean)
 
 
 # Runs and sinks -------------------------------------------------------------------------------
@@ -360,7 +367,7 @@ def stamp_processing_time(spark: SparkSession, root: str, run_ts: dt.datetime =
     """Clean rows with the run's processing timestamp."""
     from orderwash.plans.runs import stamp_processing_time as stamp
 
-    return stamp(_stages(spark, root).clean, run_ts)
+    return stamp(_written(spark, _tables(spark, root)).clean, run_ts)
 
 
 def run_outputs_sink(
@@ -390,7 +397,7 @@ def csv_sink(
     from orderwash.sinks.datasets import read_dataset, write_csv_dataset
 
     folder = folder or _run_root(spark, "csv_sink")
-    write_csv_dataset(stamp(_stages(spark, root).clean, run_ts), folder, parts)
+    write_csv_dataset(stamp(_written(spark, _tables(spark, root)).clean, run_ts), folder, parts)
     from orderwash.plans.runs import STAMPED_SCHEMA
 
     return read_dataset(spark, folder, STAMPED_SCHEMA, "csv")
@@ -403,7 +410,7 @@ def duplicates_by_source_sink(
     from orderwash.plans.runs import RunOutputs, write_duplicates_by_source
 
     out = RunOutputs((output_root or _run_root(spark, "duplicates_by_source")).rstrip("/"), run_id, "parquet")
-    write_duplicates_by_source(_stages(spark, root).duplicates, out)
+    write_duplicates_by_source(_written(spark, _tables(spark, root)).duplicates, out)
     return out.read_duplicates_by_source(spark)
 
 
@@ -497,17 +504,13 @@ def clean_orders_incremental(spark: SparkSession, root: str, output_root: str |
 def current_clean_orders(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """The clean table after merging every watcher-driven run in poll order.
 
-    Called again with the same ``output_root``, it merges only the runs of new polls.
+    Called again with the same ``output_root``, it handles only new polls.
     """
-    from orderwash.plans.incremental import merge_runs
+    from orderwash.plans.incremental import current_rows
     from orderwash.plans.runs import STAMPED_SCHEMA, replay_watcher
-    from orderwash.sinks.merged_table import MergedTable
 
-    base = (output_root or _run_root(spark, "current_clean_orders")).rstrip("/")
-    keys = [StructField("path", StringType()), StructField("poll_id", LongType())]
-    table = MergedTable(spark, f"{base}/table", StructType(keys + STAMPED_SCHEMA.fields))
-    merge_runs(replay_watcher(spark, _tables(spark, root), f"{base}/runs"), table, spark)
-    return table.read()
+    out = replay_watcher(spark, _tables(spark, root), (output_root or _run_root(spark, "current_clean_orders")).rstrip("/"))
+    return current_rows(out, spark).select("path", "poll_id", *STAMPED_SCHEMA.fieldNames())
 
 
 def incremental_retry_after_failure(
@@ -614,7 +617,7 @@ def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_history(spark: SparkSession, root: str) -> DataFrame:
     """Which values every order line had from when to when, over all files that arrived."""
-    return order_lines.order_line_history(_stages(spark, root).clean, _tables(spark, root).landing_files)
+    return order_lines.order_line_history(_written(spark, _tables(spark, root)).clean, _tables(spark, root).landing_files)
 
 
 def invalid_rules_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:

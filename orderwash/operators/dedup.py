@@ -1,10 +1,9 @@
 """Deduplication by business key within each file, and analyses of the duplicate groups.
 
-Groups are built with a hash/sort aggregation on (file_id, business key), never with a window:
-the aggregation combines rows map-side before the shuffle, so a hot key - one order repeated
-a million times in one file - is reduced to one partial row per input partition instead of
-landing whole in one task. The survivor of each group is taken inside the same aggregation as
-the minimum of a struct whose fields encode the survivor order.
+It takes two steps. Narrow keys are counted first, by a hash aggregation that combines rows before the
+shuffle, so a hot key - one order repeated a million times in one file - never lands whole in one task.
+Most keys are unique, and their rows pass untouched; only members of repeated groups are compared with
+each other, again by an aggregation: the survivor is the least struct whose fields encode the order.
 """
 
 from __future__ import annotations
@@ -32,24 +31,26 @@ def survivor_order() -> Column:
 
 
 def key_groups(valid: DataFrame) -> DataFrame:
-    """One row per (file_id, business key) of valid rows: group_rows and the survivor's values."""
-    return valid.groupBy(*GROUP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("group_rows"),
-        F.min(survivor_order()).alias("_survivor"),
-    )
+    """One row per (file_id, business key) of valid rows, with the number of its rows."""
+    return valid.groupBy(*GROUP_COLUMNS).agg(F.count(F.lit(1)).alias("group_rows"))
 
 
-def survivors(groups: DataFrame) -> DataFrame:
-    """The clean rows: one survivor per group, in the typed row layout."""
+def survivors(duplicates: DataFrame) -> DataFrame:
+    """One row of each duplicate group, chosen by :func:`survivor_order`."""
+    groups = duplicates.groupBy(*GROUP_COLUMNS).agg(F.min(survivor_order()).alias("_survivor"))
     cols = {c: F.col(c) for c in GROUP_COLUMNS}
     cols.update({c: F.col(f"_survivor.{c}") for c in NON_KEY_COLUMNS})
     cols["line_no"] = F.col("_survivor.line_no")
     return groups.select(*[cols[c].alias(c) for c in _ROW])
 
 
-def dedup_by_key(valid: DataFrame) -> DataFrame:
-    """Keep one valid row per file and business key, chosen by :func:`survivor_order`."""
-    return survivors(key_groups(valid))
+def dedup_by_key(valid: DataFrame, groups: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Keep one valid row per file and business key: all rows with a unique key, and the survivors.
+
+    ``groups`` and ``duplicates`` come from :func:`key_groups` and :func:`duplicate_rows`.
+    """
+    repeated = duplicate_keys(groups).select("file_id", *KEY_COLUMNS)
+    return valid.join(repeated, ["file_id", *KEY_COLUMNS], "left_anti").select(*_ROW).union(survivors(duplicates))
 
 
 def duplicate_keys(groups: DataFrame) -> DataFrame:
@@ -69,13 +70,13 @@ def duplicate_rows(valid: DataFrame, groups: DataFrame) -> DataFrame:
     return valid.join(keys, ["file_id", *KEY_COLUMNS], "left_semi").select(*_ROW)
 
 
-def conflicting_duplicates(valid: DataFrame) -> DataFrame:
+def conflicting_duplicates(duplicates: DataFrame) -> DataFrame:
     """Duplicate groups whose rows disagree on the 16 non-key columns.
 
     Two aggregations: first per distinct version (key plus the 16 values; grouping treats NULL
     as equal to NULL and NaN as equal to NaN), then per key. Both combine map-side.
     """
-    versions = valid.groupBy(*GROUP_COLUMNS, *NON_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    versions = duplicates.groupBy(*GROUP_COLUMNS, *NON_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy(*GROUP_COLUMNS)
         .agg(F.sum("n").alias("group_rows"), F.count(F.lit(1)).alias("versions"))
@@ -99,14 +100,20 @@ def _strip_white(c: str) -> Column:
     return F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
 
 
+def _lower(c: Column) -> Column:
+    """Lower case letter by letter. Java's rules for whole words make a final sigma of its own and add a
+    dot to the lower case of a dotted capital I."""
+    return F.lower(F.translate(c, "\u03a3\u0130", "\u03c3i"))
+
+
 def key_case_collisions(valid: DataFrame) -> DataFrame:
     """Keys of one file that differ only in letter case or surrounding white space."""
     norm = valid.select(
         "file_id",
         "source_file",
-        F.lower(_strip_white("order_id")).alias("norm_order_id"),
-        F.lower(_strip_white("product_id")).alias("norm_product_id"),
-        F.lower(_strip_white("customer_id")).alias("norm_customer_id"),
+        _lower(_strip_white("order_id")).alias("norm_order_id"),
+        _lower(_strip_white("product_id")).alias("norm_product_id"),
+        _lower(_strip_white("customer_id")).alias("norm_customer_id"),
         "order_date",
         "order_id",
         "product_id",

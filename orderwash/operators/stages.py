@@ -1,8 +1,8 @@
 """The cleaning stages of one run, built once and shared by every output and report.
 
-typed rows --is_valid--> valid rows --(file_id, key) aggregation--> groups
-   |                          |                                       |-> clean rows (survivors)
-   |                          |-- semi-join with repeated keys ------>|-> duplicate rows
+typed rows --is_valid--> valid rows --count by (file_id, key)--> groups
+   |                          |-- rows of repeated keys ------> duplicate rows --> survivors --|
+   |                          |-- rows of unique keys -----------------------------------------|-> clean rows
    |-> invalid rows
 
 Validation comes before deduplication, so invalid rows never join a group; deduplication is
@@ -24,16 +24,22 @@ STAGES = ["raw", "valid", "invalid", "duplicate", "clean"]
 
 @dataclass(frozen=True)
 class CleaningStages:
-    """Lazy stage frames over typed rows that carry an ``is_valid`` flag."""
+    """Lazy stage frames over typed rows that carry an ``is_valid`` flag.
+
+    Duplicates and clean rows read the typed rows more than once, so these should be a written table
+    (see ``stage_typed``) where either is used.
+    """
 
     annotated: DataFrame
     groups: DataFrame
+    duplicates: DataFrame
 
     @classmethod
     def build(cls, typed: DataFrame) -> "CleaningStages":
         annotated = typed if "is_valid" in typed.columns else annotate_validity(typed)
         valid = annotated.where("is_valid").drop("is_valid")
-        return cls(annotated=annotated, groups=dedup.key_groups(valid))
+        groups = dedup.key_groups(valid)
+        return cls(annotated=annotated, groups=groups, duplicates=dedup.duplicate_rows(valid, groups))
 
     @property
     def typed(self) -> DataFrame:
@@ -49,11 +55,7 @@ class CleaningStages:
 
     @property
     def clean(self) -> DataFrame:
-        return dedup.survivors(self.groups)
-
-    @property
-    def duplicates(self) -> DataFrame:
-        return dedup.duplicate_rows(self.valid, self.groups)
+        return dedup.dedup_by_key(self.valid, self.groups, self.duplicates)
 
     @property
     def duplicate_keys(self) -> DataFrame:

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwash.plans import watcher
-from orderwash.sinks.merged_table import MergedTable
 
 if TYPE_CHECKING:
     from orderwash.plans.runs import ReplayOutputs
@@ -45,14 +44,27 @@ def latest_poll_files(snapshots: DataFrame, landing_files: DataFrame) -> DataFra
     return watcher.versions_at(last.join(times, "poll_id"), landing_files)
 
 
-def merge_runs(runs: ReplayOutputs, table: MergedTable, spark: SparkSession) -> None:
-    """Merge the runs of a replay into ``table``, in poll order."""
-    run = F.col("poll_id").alias("run")
-    files = runs.read_run_files(spark)
-    rows = runs.read_runs_clean(spark).join(files.select("poll_id", "file_id", "path"), ["poll_id", "file_id"])
-    table.merge_runs(
-        runs.run_ids(spark),
-        runs.read_manifests(spark).select(run, "path"),
-        files.select(run, "path"),
-        rows.select(run, "*"),
-    )
+def current_versions(runs: DataFrame, listed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Which run and file version each path's current rows come from: (path, poll_id, file_id).
+
+    ``runs`` has every run's poll_id, ``listed`` the paths (poll_id, path) that each run saw, and ``cleaned``
+    those it cleaned, with their file_id. A path's rows are those of the last run that cleaned it, if all
+    later runs have seen the path. There is one row a run to number.
+    """
+    since = runs.select("poll_id", F.row_number().over(Window.orderBy(F.col("poll_id").desc())).alias("runs"))
+    last = cleaned.join(since, "poll_id").groupBy("path").agg(F.max(F.struct("poll_id", "file_id", "runs")).alias("last"))
+    seen = listed.join(since, "poll_id").select("path", "poll_id").join(last, "path").where("poll_id >= last.poll_id")
+    kept = seen.groupBy("path").agg(F.count_distinct("poll_id").alias("seen"), F.first("last").alias("last"))
+    return kept.where("seen = last.runs").select("path", "last.poll_id", "last.file_id")
+
+
+def current_rows(runs: ReplayOutputs, spark: SparkSession) -> DataFrame:
+    """The clean table as it stands after all runs: each run's rows replace those of the paths it cleaned,
+    and paths that a run no longer saw lose theirs.
+
+    The runs' own partitions are the table. A run counts once its plan is recorded, which happens last,
+    so it takes effect as a whole, and handling a poll again changes nothing.
+    """
+    done = runs.read_plan(spark).where(F.col("decision").isin(*RUN_DECISIONS)).select("poll_id")
+    versions = current_versions(done, runs.read_manifests(spark).select("poll_id", "path"), runs.read_run_files(spark))
+    return runs.read_runs_clean(spark).join(versions, ["poll_id", "file_id"])

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from orderwash.contract import TYPED_SCHEMA
 from orderwash.functions.names import slug
 from orderwash.operators import reports
+from orderwash.operators.dedup import duplicate_rows, key_groups
 from orderwash.operators.layouts import csv_text, join_files
 from orderwash.operators.normalize import typed_orders, typed_rows
 from orderwash.operators.stages import CleaningStages
@@ -134,12 +135,19 @@ def stamp_processing_time(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def stage_typed(spark: SparkSession, typed: DataFrame, folder: str) -> CleaningStages:
-    """Compute typed rows with their validity and the key groups once, as written tables."""
-    annotated_path, groups_path = f"{folder}/annotated", f"{folder}/groups"
-    annotate_validity(typed).write.mode("overwrite").parquet(annotated_path)
-    annotated = spark.read.parquet(annotated_path)
-    CleaningStages.build(annotated).groups.write.mode("overwrite").parquet(groups_path)
-    return CleaningStages(annotated=annotated, groups=spark.read.parquet(groups_path))
+    """Typed rows with their validity, key groups and duplicate rows, each computed once and written.
+
+    Sources are scanned and parsed for the first table only; the others, and all that follows, read it.
+    """
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    annotated = written(annotate_validity(typed), "annotated")
+    valid = annotated.where("is_valid").drop("is_valid")
+    groups = written(key_groups(valid), "groups")
+    return CleaningStages(annotated, groups, written(duplicate_rows(valid, groups), "duplicates"))
 
 
 def write_duplicates_by_source(duplicates: DataFrame, out: RunOutputs) -> None:
@@ -195,12 +203,8 @@ def write_run_outputs(
     write_dataset(clean, loc["processed"], out.fmt)
     write_dataset(clean, loc["clean"], out.fmt)
     write_dataset(stages.invalid, loc["invalid"], out.fmt)
-    # Two datasets take the duplicate rows, so they are found once.
-    found = f"{out.staging}/duplicates"
-    stages.duplicates.write.mode("overwrite").parquet(found)
-    duplicates = stages.annotated.sparkSession.read.schema(ROW_SCHEMA).parquet(found)
-    write_dataset(duplicates, loc["duplicates"], out.fmt)
-    write_duplicates_by_source(duplicates, out)
+    write_dataset(stages.duplicates, loc["duplicates"], out.fmt)
+    write_duplicates_by_source(stages.duplicates, out)
     write_reports(stages.file_counts(), out, generated_at)
 
 
@@ -272,7 +276,7 @@ def run_batch(
 
 def clean_csv_files(
     spark: SparkSession,
-    pattern: str,
+    paths: str | list[str],
     root: str,
     run_id: str,
     run_ts: dt.datetime,
@@ -280,22 +284,28 @@ def clean_csv_files(
     fmt: str = "csv",
     generated_at: dt.datetime | None = None,
 ) -> RunOutputs:
-    """One batch run over the CSV files whose paths match ``pattern``, each under its own header.
+    """One batch run over CSV files, each under its own header: those whose paths match a pattern, or a list
+    of plain paths.
 
     ``file_id`` is an expression over file_path that tells files apart, by default a hash of it.
     When no file matches, the failed summary is written and :class:`EmptyInputError` raised; files
     without data lines give no rows.
     """
     out = RunOutputs(root.rstrip("/"), str(run_id), fmt)
-    fs, glob = _hadoop_path(spark, pattern)
-    if not fs.globStatus(glob):
+    fs, glob = _hadoop_path(spark, paths if isinstance(paths, str) else root)
+    if not (fs.globStatus(glob) if isinstance(paths, str) else paths):
         write_failed_summary(spark, spark.createDataFrame([], "path string"), root, run_id, generated_at)
-    lines = csv_lines(spark, pattern, f"{out.staging}/lines").withColumn(
+    lines = csv_lines(spark, paths, f"{out.staging}/lines").withColumn(
         "file_id", F.xxhash64("file_path") if file_id is None else file_id
     )
+    return clean_typed(spark, typed_lines(lines), out, run_ts, generated_at)
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Lines of CSV files (file_id, source_file, line_no, text) as typed rows."""
     names = lines.groupBy("file_id").agg(F.first("source_file").alias("source_file"))
     typed = join_files(typed_rows(csv_text(lines.select("file_id", "line_no", "text"))), names)
-    return clean_typed(spark, typed.select(*ROW_SCHEMA.fieldNames()), out, run_ts, generated_at)
+    return typed.select(*ROW_SCHEMA.fieldNames())
 
 
 def write_flat_reports(

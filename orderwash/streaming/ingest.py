@@ -34,7 +34,7 @@ from orderwash.operators.normalize import typed_orders
 from orderwash.plans.runs import ROW_SCHEMA, STAMPED_SCHEMA, stage_typed, stamp_processing_time, typed_lines
 from orderwash.session import path_exists, remove_own_folder
 from orderwash.sinks.datasets import write_dataset
-from orderwash.sources.csv_files import lines_in_place, numbered_lines
+from orderwash.sources.csv_files import lines_in_place, numbered_lines, path_below
 from orderwash.sources.tables import SCHEMAS, LandingTables
 
 QUALITY_SCHEMA = (
@@ -177,9 +177,7 @@ def process_lines(
     """Clean one micro-batch of new files below ``folder``, given as their lines."""
     staging = out.dataset(f"_staging/batch_id={batch_id}")
     lines = numbered_lines(batch, f"{staging}/lines").withColumn("file_id", F.xxhash64("file_path"))
-    below = F.regexp_replace(F.expr("substr(file_path, instr(file_path, folder) + length(folder))"), "^/*", "/")
-    path = F.lit(folder.split(":", 1)[-1].rstrip("/")).alias("folder")
-    paths = lines.select("file_id", "file_path").distinct().select("file_id", "file_path", path).select("file_id", below.alias("path"))
+    paths = lines.select("file_id", path_below(folder).alias("path")).distinct()
     write_batch(spark, typed_lines(lines), out, batch_id, batch_ts or reports.utc_now(), lambda rows: join_files(rows, paths))
     remove_own_folder(spark, staging)
 

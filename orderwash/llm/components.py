@@ -21,9 +21,10 @@ def components(links: DataFrame) -> DataFrame:
     while (now := _digest(edges)) != before:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # Dealt anew, so that the join can split the links of an id that has very many.
+        large = both.join(lowest.hint("rebalance"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b <> low").select("b", "low").union(lowest)
+        small = large.join(lowest.hint("rebalance"), "a").where("b <> low").select("b", "low").union(lowest)
         edges, before = staged(small.toDF("a", "b").distinct(), "links"), now
     return edges.toDF("id", "component")
 

@@ -220,10 +220,12 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
     Takes and treats what `find_leaks` does. Each leaked span becomes a line break. Documents of which
     more than `max_share` of the words are leaked go. Returns the columns of `docs`.
     """
+    columns = docs.columns
+    docs = docs.withColumnRenamed("leak", "own_leak")
     found = find_leaks(docs, items, window)
     hit = F.aggregate("leak.spans", F.lit(0).cast("long"), lambda total, x: total + x[1] - x[0])
     found = found.where(hit <= F.col("leak.n_words") * max_share)
-    names = [name for name in docs.columns if name != "leak"]
+    names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -238,4 +240,4 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
             columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in names})
 
-    return found.mapInArrow(cut, docs.drop("leak").schema)
+    return found.mapInArrow(cut, docs.schema).withColumnRenamed("own_leak", "leak").select(*columns)

@@ -26,6 +26,12 @@ def _keys(text: str | None, min_chars: int) -> list[int | None]:
     return keys
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> DataFrame:
     """Drop lines found in at least `min_docs` documents everywhere but in the largest doc_id.
 
@@ -51,17 +57,20 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lines = staged(narrow.mapInArrow(find, "key long, doc long"), "lines")
     often = lines.groupBy("key").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("last"))
-    dropped = lines.join(often.where(F.col("docs") >= min_docs), "key").where("doc <> last")
+    # Without a new deal of these, the join would keep the counts' partitions and a common line one task.
+    often = often.where(F.col("docs") >= min_docs).hint("rebalance")
+    dropped = lines.join(often, "key").where("doc <> last")
     # A document's own lines bound the size of its set.
     dropped = dropped.groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
-    joined = docs.join(dropped.toDF("_doc", "_keys"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    doc, gone_keys = _unused("_doc", docs), _unused("_keys", docs)
+    joined = docs.join(dropped.toDF(doc, gone_keys), F.col("doc_id") == F.col(doc), "left").drop(doc)
     counts = [T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, n_lines, n_dropped = [], [], []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("_keys").to_pylist()):
+            for text, gone in zip(batch.column("text").to_pylist(), batch.column(gone_keys).to_pylist()):
                 lines = (text or "").split("\n")
                 kept = lines
                 if gone:
@@ -72,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
                 n_lines.append(len(lines))
                 n_dropped.append(len(lines) - len(kept))
             columns = dict(zip(batch.schema.names, batch.columns)) | {"text": pa.array(texts, pa.string())}
-            del columns["_keys"]
+            del columns[gone_keys]
             yield pa.RecordBatch.from_pydict(columns | {"n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())})
 
     return joined.mapInArrow(drop, T.StructType(docs.schema.fields + counts))

@@ -110,7 +110,8 @@ def test_leaks(spark, docs, rows):
     assert [list(x) for x in found[10].spans][0][0] <= 20 and found[10]["items"] == ["long"]
     short = next(r[0] for r in rows if r[1] == "two words")
     assert found[short]["items"] == ["short"] and found[short].spans == [[0, 2]]
-    clean = remove_leaks(docs.drop("leak"), items)
+    clean = remove_leaks(docs, items)
+    assert clean.columns == docs.columns and clean.where("leak <> 'own'").count() == 0
     assert clean.where(f"doc_id = {short}").count() == 0
     assert " ".join(long[22:40]) not in clean.where("doc_id = 10").first().text
     assert find_leaks(docs, items.limit(0)).where("size(leak.spans) > 0").count() == 0
@@ -182,3 +183,19 @@ def test_empty_tables(docs, spark):
     results = [near_duplicates(none), keep_one_of_each(none), drop_repeated_lines(none), find_leaks(none, items), remove_leaks(none, items)]
     results += [repetition_rules(none), pack(none), shuffle_into_shards(none)]
     assert [x.count() for x in results] == [0] * 8
+
+
+def test_pipeline_keeps_clashing_columns(spark, rows, tmp_path):
+    import corpus_pipeline
+
+    extra = "doc_id long, text string, source string, n_lines long, n_dropped string, quality string, leak string, _keys string, _doc string"
+    docs = spark.createDataFrame([(*r[:3], 7, *["own"] * 5) for r in rows], extra)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, rows[12][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, kept = kept, stage(spark, kept, str(tmp_path)).cache()
+        assert kept.schema.names == docs.schema.names and 0 < kept.count() <= before.count()
+        assert kept.where("n_lines = 7 and n_dropped = 'own' and quality = 'own' and leak = 'own' and _keys = 'own' and _doc = 'own'").count() == kept.count()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == kept.where("length(trim(text)) > 0").select("doc_id").distinct().count()

@@ -19,12 +19,15 @@ from orderwash.llm.scratch import staged
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short or repeat themselves."""
-    return repetition_rules(docs).where("quality.kept").select(*docs.columns)
+    found = repetition_rules(docs.withColumnRenamed("quality", "own_quality")).where("quality.kept").drop("quality")
+    return found.withColumnRenamed("own_quality", "quality").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that three documents or more share from all but one of them."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    counts = {"n_lines": "own_n_lines", "n_dropped": "own_n_dropped"}
+    found = drop_repeated_lines(docs.withColumnsRenamed(counts)).drop(*counts)
+    return found.withColumnsRenamed({own: name for name, own in counts.items()}).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS
+from orderwash.contract import CANONICAL_COLUMNS, DATE_COLUMNS, KEY_COLUMNS, MONEY_COLUMNS
 from orderwash.functions import parsing
-from orderwash.operators import dedup, files, layouts, order_lines, reports, sketches, validate
+from orderwash.operators import dedup, files, layouts, order_lines, published, repairs, reports, sketches, validate
 from orderwash.operators import normalize
 from orderwash.operators.stages import CleaningStages
 from orderwash.plans import watcher
@@ -615,6 +615,71 @@ def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return order_lines.open_quarantine(rows.where("not is_valid"), rows.where("is_valid"), t.landing_files)
 
 
+def order_star_schema(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Customers, products and order lines as three tables; returns the lines with what they refer to.
+
+    A rerun under the same ``output_root`` replaces all three.
+    """
+    from orderwash.sinks.datasets import write_dataset
+
+    base = (output_root or _run_root(spark, "star_schema")).rstrip("/")
+    lines = published_order_lines(spark, root, output_root=f"{base}/published")
+    tables = published.star_schema(lines, _tables(spark, root).landing_files)
+    for name, rows in tables.items():
+        write_dataset(rows, f"{base}/{name}", "parquet")
+    customers, products, facts = (
+        spark.read.schema(tables[name].schema).parquet(f"{base}/{name}") for name in ("customers", "products", "order_lines")
+    )
+    return facts.join(customers, "customer_id").join(products, "product_id").select(*CANONICAL_COLUMNS)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which products share orders, how often, and how much more often than by chance."""
+    return published.products_bought_together(published_order_lines(spark, root))
+
+
+def repair_quarantine(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Quarantined rows that become valid once common misspellings of dates and numbers are read.
+
+    Writes those not published yet to ``repaired_rows`` and the rest, still invalid, to ``quarantine``.
+    """
+    from orderwash.plans.incremental import latest_poll_files
+    from orderwash.sinks.datasets import write_dataset
+
+    base = (output_root or _run_root(spark, "repair_quarantine")).rstrip("/")
+    t = _tables(spark, root)
+    current = t.restrict_files(latest_poll_files(t.file_snapshots, t.landing_files))
+    typed = validate.annotate_validity(normalize.typed_orders(current, written=list(repairs.REPAIRS)))
+    write_dataset(typed, f"{base}/typed", "parquet")
+    rows = spark.read.schema(typed.schema).parquet(f"{base}/typed")
+    still_open = order_lines.open_quarantine(rows.where("not is_valid"), rows.where("is_valid"), t.landing_files, "written")
+    tried = validate.annotate_validity(repairs.with_repairs(still_open.drop("arrived_at", "reasons")))
+    write_dataset(tried, f"{base}/tried", "parquet")
+    tried = spark.read.schema(tried.schema).parquet(f"{base}/tried")
+    write_dataset(tried.where("not is_valid").drop("is_valid", "repaired"), f"{base}/quarantine", "parquet")
+
+    keys = published_order_lines(spark, root, output_root=f"{base}/published").select(*KEY_COLUMNS, F.lit(True).alias("_published"))
+    known = F.coalesce("_published", F.lit(False)).alias("already_published")
+    found = tried.where("is_valid").join(keys, KEY_COLUMNS, "left").select(
+        "file_id", "line_no", "source_file", "repaired", known, *CANONICAL_COLUMNS
+    )
+    write_dataset(found.where("not already_published"), f"{base}/repaired_rows", "parquet")
+    return found
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Why reported sales moved: per poll and order month, the lines added, removed and changed."""
+    t = _tables(spark, root)
+    base = _run_root(spark, "restatements")
+    spans, polls = published.listed_spans(t.file_snapshots, t.landing_files)
+    spans.write.parquet(f"{base}/spans")
+    spans = spark.read.parquet(f"{base}/spans")
+    clean = _written(spark, t.restrict_files(spans)).clean
+    versions = published.published_versions(clean, spans, t.landing_files, polls.count())
+    versions.write.parquet(f"{base}/versions")
+    return published.sales_restatements(spark.read.parquet(f"{base}/versions"), polls)
+
+
 def order_line_history(spark: SparkSession, root: str) -> DataFrame:
     """Which values every order line had from when to when, over all files that arrived."""
     return order_lines.order_line_history(_written(spark, _tables(spark, root)).clean, _tables(spark, root).landing_files)

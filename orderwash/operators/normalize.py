@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,19 @@ def typed_rows(text_rows: DataFrame) -> DataFrame:
     return type_columns(trim_columns(text_rows))
 
 
-def typed_orders(tables: LandingTables) -> DataFrame:
-    """Every data line of every landed file as file_id, line_no, source_file and 20 typed columns."""
-    text = canonical_text(
+def typed_orders(tables: LandingTables, written: Sequence[str] = ()) -> DataFrame:
+    """Every data line of every landed file as file_id, line_no, source_file and 20 typed columns.
+
+    If ``written`` names columns, a struct of that name holds their trimmed text.
+    """
+    text = trim_columns(canonical_text(
         tables.order_rows,
         tables.short_rows,
         tables.loose_rows,
         tables.raw_lines,
-    )
-    return with_source_file(typed_rows(text), tables.landing_files).select(
-        *ROW_ID, "source_file", *CANONICAL_COLUMNS
+    ))
+    if written:
+        text = text.withColumn("written", F.struct(*written))
+    return with_source_file(type_columns(text), tables.landing_files).select(
+        *ROW_ID, "source_file", *CANONICAL_COLUMNS, *(["written"] if written else [])
     )

@@ -89,8 +89,8 @@ named_text AS (
 )"""
 
 
-def _typed_select(src: str) -> str:
-    parts = []
+def typed_select(src: str, *more: str) -> str:
+    parts = [*more]
     for c in _C:
         t = f"trim({c}, ' ')"
         if c in ("order_date", "ship_date"):
@@ -116,14 +116,14 @@ _RULES = [
     ("quantity", "quantity IS NOT NULL AND quantity > 0"),
     ("discount", "discount IS NOT NULL AND discount >= 0 AND discount <= 1 AND NOT isnan(discount)"),
 ]
-_VALID = " AND ".join(f"coalesce({r}, false)" for _, r in _RULES)
+VALID = " AND ".join(f"coalesce({r}, false)" for _, r in _RULES)
 _ROW = f"file_id, line_no, source_file, {_COLS}"
 _KEY = "order_id, product_id, order_date, customer_id"
 _SURVIVOR_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in NON_KEY_COLUMNS) + ", line_no ASC"
 
 STAGES_CTES = f"""{TEXT_CTE},
-typed AS ({_typed_select("named_text")}),
-annotated AS (SELECT *, ({_VALID}) AS is_valid FROM typed),
+typed AS ({typed_select("named_text")}),
+annotated AS (SELECT *, ({VALID}) AS is_valid FROM typed),
 valid AS (SELECT {_ROW} FROM annotated WHERE is_valid),
 invalid AS (SELECT {_ROW} FROM annotated WHERE NOT is_valid),
 ranked AS (

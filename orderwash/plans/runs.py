@@ -419,12 +419,12 @@ def replay_watcher(
 
     stages = stage_typed(spark, typed_orders(tables.restrict_files(files)), staging)
     runs = files.select(F.col("poll_id").alias("run_id"), "file_id", "polled_at")
-    clean = runs.join(stages.clean, "file_id").select(
+    clean = join_files(stages.clean, runs).select(
         *ROW_SCHEMA.fieldNames(), F.col("polled_at").alias("processing_timestamp"), "run_id"
     )
     write_dataset(clean, out.dataset("clean_data"), fmt, partition_by=["run_id"], replace_all=False)
     for name, rows in (("duplicate_rows", stages.duplicates), ("invalid_rows", stages.invalid)):
-        tagged = runs.select("run_id", "file_id").join(rows, "file_id")
+        tagged = join_files(rows, runs.select("run_id", "file_id"))
         write_dataset(tagged, out.dataset(name), fmt, partition_by=["run_id"], replace_all=False)
     counts = runs.join(stages.file_counts(), "file_id")
     per_file = reports.source_quality_report(counts, F.col("run_id"), generated_at)

@@ -37,32 +37,32 @@ SELECT_INPUTS_SQL = """
 SELECT (row_number() OVER (ORDER BY path))::INTEGER AS position, path
 FROM (SELECT DISTINCT path FROM landing_files WHERE regexp_full_match(path, '/landing/orders/web/[^/]*\\.csv'))"""
 
-_POLL_TIMES = "poll_times AS (SELECT poll_id, max(polled_at) AS polled_at FROM file_snapshots GROUP BY poll_id)"
-_AS_OF = """
+POLL_TIMES = "poll_times AS (SELECT poll_id, max(polled_at) AS polled_at FROM file_snapshots GROUP BY poll_id)"
+AS_OF = """
     SELECT c.poll_id, c.polled_at, c.path, arg_max(v.file_id, (v.arrived_at, v.file_id)) AS file_id
     FROM {chosen} c JOIN landing_files v ON v.path = c.path AND v.arrived_at <= c.polled_at
     GROUP BY c.poll_id, c.polled_at, c.path"""
 
 # The file version behind each path of the latest listing.
-LATEST_FILES_CTES = f"""{_POLL_TIMES},
+LATEST_FILES_CTES = f"""{POLL_TIMES},
 last_listing AS (
     SELECT DISTINCT s.poll_id, t.polled_at, s.path FROM file_snapshots s JOIN poll_times t USING (poll_id)
     WHERE s.poll_id = (SELECT max(poll_id) FROM file_snapshots)
       AND regexp_extract(s.path, '([^/]*)$', 1) LIKE '%.csv'
 ),
-chosen AS ({_AS_OF.format(chosen="last_listing")})"""
+chosen AS ({AS_OF.format(chosen="last_listing")})"""
 
 DAILY_FULL_CLEAN_SQL = f"""WITH {STAGES_CTES}, {LATEST_FILES_CTES}
 SELECT {", ".join(f"c.{x}" for x in _ROW)}, {RUN_TS} AS processing_timestamp
 FROM chosen f JOIN clean c USING (file_id)"""
 
-_RUN_FILES = f"""{_POLL_TIMES},
+_RUN_FILES = f"""{POLL_TIMES},
 run_polls AS (
     SELECT w.poll_id, t.polled_at, w.files FROM walk w JOIN poll_times t USING (poll_id)
     WHERE w.decision IN ('process', 'process_all')
 ),
 chosen_paths AS (SELECT poll_id, polled_at, unnest(files) AS path FROM run_polls),
-run_files AS ({_AS_OF.format(chosen="chosen_paths")})"""
+run_files AS ({AS_OF.format(chosen="chosen_paths")})"""
 
 CLEAN_ORDERS_INCREMENTAL_SQL = f"""WITH RECURSIVE {PLAN_CTES}, {STAGES_CTES}, {_RUN_FILES}
 SELECT r.poll_id, {", ".join(f"c.{x}" for x in _ROW)}, r.polled_at AS processing_timestamp

@@ -17,6 +17,10 @@ CASES = {
     "monthly_sales_report": sql.MONTHLY_SALES_REPORT_SQL,
     "open_quarantine": sql.OPEN_QUARANTINE_SQL,
     "order_line_history": sql.ORDER_LINE_HISTORY_SQL,
+    "order_star_schema": sql.ORDER_STAR_SCHEMA_SQL,
+    "products_bought_together": sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "repair_quarantine": sql.REPAIR_QUARANTINE_SQL,
+    "sales_restatements": sql.SALES_RESTATEMENTS_SQL,
 }
 
 

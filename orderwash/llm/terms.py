@@ -70,6 +70,47 @@ def telling_terms(row: np.ndarray, terms: np.ndarray, labels: np.ndarray, most:
     return np.sort(vocabulary[best[score[best] >= least]])
 
 
+def interacting_terms(row: np.ndarray, terms: np.ndarray, labels: np.ndarray, common: int = 2048, least: float = 40.0) -> np.ndarray:
+    """Sorted hashes of the terms that tell the classes apart together with another term.
+
+    A term can be as frequent in one class as in the other and still matter beside a second one. So each
+    pair of the `common` terms that vary most between texts is measured by what the G statistic of the two
+    together exceeds the sum of their own. `least` is higher than for single terms, as there are millions of pairs.
+    """
+    vocabulary, at = np.unique(terms, return_inverse=True)
+    seen = np.bincount(at, minlength=len(vocabulary))
+    chosen = np.argsort(-np.minimum(seen, len(labels) - seen), kind="stable")[:common]
+    place = np.full(len(vocabulary), -1)
+    place[chosen] = np.arange(len(chosen))
+    held = place[at] >= 0
+    present = np.zeros((len(labels), len(chosen)), np.float32)
+    present[row[held], place[at[held]]] = 1
+    total = present.T @ present
+    own, both = np.zeros(len(chosen)), np.zeros(total.shape)
+    for c in np.unique(labels):
+        part = present[labels == c]
+        size, share = len(part), len(part) / len(labels)
+        met = part.T @ part
+        one, all_one = np.diag(met), np.diag(total)
+        for mine, every in ((one, all_one), (size - one, len(labels) - all_one)):
+            own += _surprise(mine, share * every)
+        for mine, every in (
+            (met, total),
+            (one[:, None] - met, all_one[:, None] - total),
+            (one - met, all_one - total),
+            (size - one[:, None] - one + met, len(labels) - all_one[:, None] - all_one + total),
+        ):
+            both += _surprise(mine, share * every)
+    gain = both - own[:, None] - own
+    np.fill_diagonal(gain, 0)
+    return np.sort(vocabulary[chosen[gain.max(axis=1, initial=0) >= least]])
+
+
+def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """A cell's part of the G statistic."""
+    return 2 * seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+
+
 def locate(row: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and vocabulary index of the terms in the vocabulary, each once per row, in row order."""
     if not len(vocabulary) or not len(terms):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderwash.llm.terms import Adam, labelled_terms, locate, sample_classes, sigmoid, telling_terms
+from orderwash.llm.terms import Adam, interacting_terms, labelled_terms, locate, sample_classes, sigmoid, telling_terms
 from orderwash.llm.textarrays import LETTERS, find_words, slices
 
 
@@ -51,7 +51,7 @@ class FactorizationMachine:
 
 def fit(row: np.ndarray, terms: np.ndarray, labels: np.ndarray, factors: int = 8, steps: int = 400, decay: float = 1e-4) -> FactorizationMachine:
     """Fit to the terms of labelled texts (1: toxic) by logistic loss; both classes weigh alike."""
-    vocabulary = telling_terms(row, terms, labels)
+    vocabulary = np.union1d(telling_terms(row, terms, labels), interacting_terms(row, terms, labels))
     row, at = locate(row, terms, vocabulary)
     start = np.random.default_rng(3).normal(0, 0.05, (len(vocabulary), factors))
     model = FactorizationMachine(vocabulary, {"bias": np.zeros(1), "weights": np.zeros(len(vocabulary)), "factors": start})
@@ -78,7 +78,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000) ->
 
     `docs` needs `doc_id` and `text`. `labels` (doc_id, toxic 0 or 1) names the rows to learn from; about
     `per_class` of each class are used, rows with a null in either column aren't. The score depends on
-    the text alone: each term counts once, wherever it stands. Null and empty texts get the score of
+    the text alone: each term counts once, wherever it stands. Terms that tell nothing alone are learned where
+    they matter beside another. Null and empty texts get the score of
     a text without telling terms, and so does every text if there is nothing to learn from.
 
     Returns all columns of `docs`; `toxicity` replaces one of that name.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from orderwash.llm import queries
 from orderwash.llm.grades import grade_documents
 from orderwash.llm.language import KneserNey, grams, identify_language
 from orderwash.llm.personal_data import Graph, SkipChainField, find_personal_data, pattern_spans
-from orderwash.llm.toxicity import score_toxicity
+from orderwash.llm.toxicity import fit, score_toxicity, words_and_heads
 
 
 def test_toxicity_learns_that_two_words_are_worse_together(spark):
@@ -30,6 +31,17 @@ def test_toxicity_learns_that_two_words_are_worse_together(spark):
     assert score_toxicity(docs, docs.limit(0)).count() == len(rows)
 
 
+def test_toxicity_learns_words_that_tell_nothing_alone():
+    """Made-up words: a text is toxic if it has one of "grump" and "blue" without the other."""
+    random = np.random.default_rng(4)
+    has = random.integers(0, 2, (1600, 2))
+    texts = [" ".join(["grump"] * a + ["blue"] * b + [f"w{x}" for x in random.integers(0, 400, 12)]) for a, b in has]
+    row, terms = words_and_heads(pa.array(texts[:1000]))
+    row, terms = np.unique(np.stack([row.astype(np.uint64), terms]), axis=1)
+    model = fit(row.astype(np.int64), terms, has[:1000].sum(axis=1) % 2)
+    assert ((model.score(pa.array(texts[1000:])) >= 0.5) == (has[1000:].sum(axis=1) == 1)).mean() > 0.95
+
+
 def test_grades_are_ordered(spark):
     rows = [(k, " ".join(["good"] * (k % 3 == 2) + ["fair"] * (k % 3 > 0) + ["plain", f"n{k % 50}"]), k % 3) for k in range(900)]
     docs = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, grade int")

@@ -36,21 +36,24 @@ class FactorizationMachine:
     vocabulary: np.ndarray
     parameters: dict[str, np.ndarray]
 
-    def raw(self, row: np.ndarray, at: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of each text, and the sum of its terms' vectors."""
+    def raw(self, row: np.ndarray, at: np.ndarray, rows: int) -> np.ndarray:
+        """Log-odds of each text."""
         factors = self.parameters["factors"][at]
         sums = np.stack([np.bincount(row, f, rows) for f in factors.T], axis=1)
         squares = np.bincount(row, (factors**2).sum(axis=1), rows)
         linear = np.bincount(row, self.parameters["weights"][at], rows)
-        return self.parameters["bias"] + linear + ((sums**2).sum(axis=1) - squares) / 2, sums
+        return self.parameters["bias"] + linear + ((sums**2).sum(axis=1) - squares) / 2
 
     def score(self, texts: pa.Array) -> np.ndarray:
         row, at = locate(*words_and_heads(texts), self.vocabulary)
-        return sigmoid(self.raw(row, at, len(texts))[0])
+        return sigmoid(self.raw(row, at, len(texts)))
 
 
 def fit(row: np.ndarray, terms: np.ndarray, labels: np.ndarray, factors: int = 8, steps: int = 400, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit to the terms of labelled texts (1: toxic) by logistic loss; both classes weigh alike."""
+    """Fit to the terms of labelled texts (1: toxic) by logistic loss; both classes weigh alike.
+
+    Texts and terms are few enough here for a dense matrix, so each step is two products of matrices.
+    """
     vocabulary = np.union1d(telling_terms(row, terms, labels), interacting_terms(row, terms, labels))
     row, at = locate(row, terms, vocabulary)
     start = np.random.default_rng(3).normal(0, 0.05, (len(vocabulary), factors))
@@ -60,15 +63,18 @@ def fit(row: np.ndarray, terms: np.ndarray, labels: np.ndarray, factors: int = 8
     share = np.clip(np.mean(labels == 1), 1e-3, 1 - 1e-3)
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     adam = Adam(model.parameters, 0.05)
+    present = np.zeros((len(labels), len(vocabulary)), np.float32)
+    present[row, at] = 1
     for _ in range(steps):
-        raw, sums = model.raw(row, at, len(labels))
-        error = weight * (sigmoid(raw) - (labels == 1))
-        slopes = error[row, None] * (sums[row] - model.parameters["factors"][at])
-        gradient = np.stack([np.bincount(at, s, len(vocabulary)) for s in slopes.T], axis=1)
+        bias, weights, factors = model.parameters.values()
+        found = present @ np.column_stack([weights, (factors**2).sum(axis=1), factors]).astype(np.float32)
+        linear, squares, sums = found[:, 0], found[:, 1], found[:, 2:]
+        error = weight * (sigmoid(bias + linear + ((sums**2).sum(axis=1) - squares) / 2) - (labels == 1))
+        slopes = present.T @ np.column_stack([error, error[:, None] * sums]).astype(np.float32)
         adam.step({
             "bias": error.sum(keepdims=True),
-            "weights": np.bincount(at, error[row], len(vocabulary)) + decay * model.parameters["weights"],
-            "factors": gradient + decay * model.parameters["factors"],
+            "weights": slopes[:, 0] + decay * weights,
+            "factors": slopes[:, 1:] - slopes[:, :1] * factors + decay * factors,
         })
     return model
 

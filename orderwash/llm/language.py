@@ -132,11 +132,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(texts: DataFrame, per_language: int) -> LanguageModels:
     """Learn from about `per_language` of the texts of each language, given as columns text and label.
 
+    Copies of a text are learned once, so a very common text doesn't outgrow the sample.
     A fifth of them isn't counted but used to set the limits of surprise and the sharpness of the
     probabilities.
     """
     texts = texts.where("text is not null").withColumn("pick", F.xxhash64("text"))
-    sample = sample_classes(texts, "label", per_language, "pick").withColumn("test", F.pmod(F.col("pick"), F.lit(5)) == 0)
+    sample = sample_classes(texts, "label", per_language, "pick").distinct().withColumn("test", F.pmod(F.col("pick"), F.lit(5)) == 0)
     counts = sample.where("not test").select("text", "label").mapInArrow(_count, "label string, key long, n long")
     counts = counts.groupBy("label", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     names, models = [], []

@@ -219,7 +219,7 @@ def find_personal_data(docs: DataFrame, sample_docs: int = 20_000, certain: floa
     """Add a struct column `personal` with the spans of personal data in each text.
 
     `docs` needs `text`. The random field learns from the patterns' finds in about `sample_docs` documents
-    chosen by the hash of their text, and adds spans of which it is `certain`.
+    chosen by the hash of their text (copies count once), and adds spans of which it is `certain`.
 
     `personal` replaces a column of that name and has two arrays in order of begin: `base` of what the
     patterns find and `added`, which never overlap tokens of the first. A span has begin, kind and end,
@@ -243,7 +243,7 @@ def find_personal_data(docs: DataFrame, sample_docs: int = 20_000, certain: floa
 
     schema = "labels array<long>, features array<array<long>>, chain array<array<long>>, skip array<array<long>>"
     whole, labels = Graph(), []
-    for part in sample.select("text").mapInArrow(learn, schema).toArrow().to_pylist():
+    for part in sample.select("text").distinct().mapInArrow(learn, schema).toArrow().to_pylist():
         begin = len(labels)
         labels += part["labels"]
         whole.features += part["features"]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import timeit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderwash.llm import queries
+from orderwash.llm import language, queries
 from orderwash.llm.grades import grade_documents
 from orderwash.llm.language import KneserNey, grams, identify_language
 from orderwash.llm.personal_data import Graph, SkipChainField, find_personal_data, pattern_spans
@@ -126,3 +127,13 @@ def test_a_label_reaches_all_mentions_of_a_number():
 
 def test_numerals_are_no_letters():
     assert [len(grams([text])[0]) > 0 for text in ("½ ² Ⅷ 7", "½ a")] == [False, True]
+
+
+def test_words_are_found_about_as_fast_as_with_a_plain_pattern():
+    text, plain = "some words of no meaning " * 8000, re.compile(r"[\W\d_]+")
+
+    def seconds(act) -> float:
+        return min(timeit.repeat(lambda: act(text), number=1, repeat=5))
+
+    assert seconds(language._words) < 8 * seconds(lambda x: plain.sub(" ", x.lower()))
+    assert language._words("One\U00010107two ½three\U0001d7d8") == "one two three"

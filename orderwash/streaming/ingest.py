@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderwash.functions.names import slug
 from orderwash.operators import reports
-from orderwash.operators.layouts import join_files
+from orderwash.operators.layouts import with_file_values
 from orderwash.operators.normalize import typed_orders
 from orderwash.plans.runs import ROW_SCHEMA, STAMPED_SCHEMA, stage_typed, stamp_processing_time, typed_lines
 from orderwash.session import path_exists, remove_own_folder
@@ -178,7 +178,7 @@ def process_lines(
     staging = out.dataset(f"_staging/batch_id={batch_id}")
     lines = numbered_lines(batch, f"{staging}/lines").withColumn("file_id", F.xxhash64("file_path"))
     paths = lines.select("file_id", path_below(folder).alias("path")).distinct()
-    write_batch(spark, typed_lines(lines), out, batch_id, batch_ts or reports.utc_now(), lambda rows: join_files(rows, paths))
+    write_batch(spark, typed_lines(lines), out, batch_id, batch_ts or reports.utc_now(), lambda rows: with_file_values(rows, paths))
     remove_own_folder(spark, staging)
 
 

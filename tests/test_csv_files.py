@@ -52,3 +52,15 @@ def test_key_case_follows_single_letters(spark):
 
     rows = spark.createDataFrame([("ΟΔΟΣ",), ("İX",)], "t string").select(_lower("t")).collect()
     assert [r[0] for r in rows] == ["οδοσ", "ix"]
+
+
+def test_lines_are_numbered_without_being_moved(spark, tmp_path):
+    spark.range(3000).selectExpr("sha2(string(id), 256) as value").coalesce(1).write.text(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the lines take
+    try:
+        lines = csv_files.csv_lines(spark, f"{tmp_path}/in/part-*", f"{tmp_path}/lines")
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert lines.selectExpr("min(line_no)", "max(line_no)", "count(distinct line_no)").first()[:] == (1, 3000, 3000)

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 
 from orderwash.plans.runs import clean_csv_files
-from orderwash.sources.csv_files import csv_scan
+from orderwash.sources.csv_files import csv_lines, csv_scan
 from orderwash.sources.inputs import glob_to_regex, select_inputs
 
 ORDER = '{o},2026-03-01,2026-03-02,,C1,"Ana, B",,,,,,,P1,,,"say ""hi""",5,2,0,1'
@@ -59,7 +59,7 @@ def test_lines_are_numbered_without_being_moved(spark, tmp_path):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the lines take
     try:
-        lines = csv_files.csv_lines(spark, f"{tmp_path}/in/part-*", f"{tmp_path}/lines")
+        lines = csv_lines(spark, f"{tmp_path}/in/part-*", f"{tmp_path}/lines")
         assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

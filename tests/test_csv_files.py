@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 
 from orderwash.plans.runs import clean_csv_files
-from orderwash.sources.csv_files import csv_lines, csv_scan
+from orderwash.sources.csv_files import csv_lines, csv_scan, file_manifest
 from orderwash.sources.inputs import glob_to_regex, select_inputs
 
 ORDER = '{o},2026-03-01,2026-03-02,,C1,"Ana, B",,,,,,,P1,,,"say ""hi""",5,2,0,1'
@@ -64,3 +65,17 @@ def test_lines_are_numbered_without_being_moved(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert lines.selectExpr("min(line_no)", "max(line_no)", "count(distinct line_no)").first()[:] == (1, 3000, 3000)
+
+
+def test_listing_of_many_files_starts_no_process_for_each(spark, tmp_path):
+    root = tmp_path / "in [1]"
+    for k in range(1500):
+        (root / f"{k % 50}/deep").mkdir(parents=True, exist_ok=True)
+        (root / f"{k % 50}/deep/{k} +%.csv").touch()
+    (root / "folder.csv").mkdir()
+    (root / "top.csv").write_text("abc")
+    start = time.monotonic()
+    listed = file_manifest(spark, str(root))
+    assert time.monotonic() - start < 8
+    rows = {(r.path, r.name, r.size_bytes) for r in listed.collect()}
+    assert rows == {(f"{k % 50}/deep/{k} +%.csv", f"{k} +%.csv", 0) for k in range(1500)} | {("top.csv", "top.csv", 3)}

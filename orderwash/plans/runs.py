@@ -33,7 +33,7 @@ from orderwash.operators.normalize import typed_orders, typed_rows
 from orderwash.operators.stages import CleaningStages
 from orderwash.operators.validate import annotate_validity
 from orderwash.plans import incremental, watcher
-from orderwash.session import _hadoop_path, remove_own_folder, written_numbers
+from orderwash.session import _hadoop_path, remove_own_folder, run_together, written_numbers
 from orderwash.sinks.datasets import CSV_OPTIONS, read_dataset, write_dataset
 from orderwash.sources.csv_files import csv_lines
 from orderwash.sources.tables import LandingTables
@@ -203,13 +203,23 @@ def write_run_outputs(
 ) -> None:
     """Write the four datasets, the per-file duplicate folders and the JSON reports of a run."""
     loc = out.locations
-    clean = stamp_processing_time(stages.clean, run_ts)
-    write_dataset(clean, loc["processed"], out.fmt)
-    write_dataset(clean, loc["clean"], out.fmt)
-    write_dataset(stages.invalid, loc["invalid"], out.fmt)
-    write_dataset(stages.duplicates, loc["duplicates"], out.fmt)
-    write_duplicates_by_source(stages.duplicates, out)
-    write_reports(stages.file_counts(), out, generated_at)
+    spark = stages.annotated.sparkSession
+
+    def write_clean() -> None:
+        clean = stamp_processing_time(stages.clean, run_ts)
+        write_dataset(clean, loc["processed"], out.fmt)
+        # Parquet gives the same rows back, which saves choosing the survivors again.
+        again = read_dataset(spark, loc["processed"], clean.schema, out.fmt) if out.fmt == "parquet" else clean
+        write_dataset(again, loc["clean"], out.fmt)
+
+    run_together(
+        spark,
+        write_clean,
+        lambda: write_duplicates_by_source(stages.duplicates, out),
+        lambda: write_dataset(stages.invalid, loc["invalid"], out.fmt),
+        lambda: write_dataset(stages.duplicates, loc["duplicates"], out.fmt),
+        lambda: write_reports(stages.file_counts(), out, generated_at),
+    )
 
 
 def clean_files(

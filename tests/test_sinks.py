@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from threading import Barrier
 
 import pytest
 
 from orderwash.plans.runs import EmptyInputError, run_batch
+from orderwash.session import run_together
 from orderwash.sinks.datasets import read_dataset, write_dataset
 from orderwash.sources.tables import SCHEMAS, LandingTables
 
@@ -66,3 +68,16 @@ def test_run_without_input_fails(spark, tmp_path):
         run_batch(spark, tables, str(tmp_path / "run"), "r1", dt.datetime(2026, 4, 1))
     summary = spark.read.json(str(tmp_path / "run/reports/summary.json")).first()
     assert (summary["run_id"], summary["status"], summary["raw_rows"]) == ("r1", "failed", 0)
+
+
+def test_independent_writes_run_at_the_same_time(spark, tmp_path):
+    met = Barrier(2, timeout=60)
+
+    def write(name: str) -> None:
+        met.wait()
+        spark.range(3).write.parquet(f"{tmp_path}/{name}")
+
+    run_together(spark, lambda: write("a"), lambda: write("b"))
+    assert spark.read.parquet(f"{tmp_path}/a", f"{tmp_path}/b").count() == 6
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: None)

@@ -10,8 +10,10 @@ the run has written everything.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -51,6 +53,8 @@ COUNTS_SCHEMA = (
     "file_id bigint, source_file string, raw bigint, valid bigint, invalid bigint, "
     "duplicate bigint, clean bigint"
 )
+# Tasks that write the files' single reports.
+REPORT_TASKS = 200
 
 
 class EmptyInputError(ValueError):
@@ -330,20 +334,27 @@ def write_flat_reports(
 
     Files whose slugs are equal share one, a line each. Spark writes a folder per slug; its single
     part then gets its final name, one rename an input file. Returns the reports read back.
+
+    Reports are small but their folders slow to create, so they are dealt to a fixed number of tasks.
+    Spark would otherwise join small partitions and leave all folders to one task.
     """
     spark = file_counts.sparkSession
     per_file = reports.source_quality_report(file_counts, out.run_id, generated_at)
     name = F.concat(F.lit("duplication_summary_"), slug("input_file"), F.lit(".json"))
-    named = per_file.withColumn("report_file", name).repartition("report_file")
+    named = per_file.withColumn("report_file", name).repartition(REPORT_TASKS, "report_file")
     named.write.mode("overwrite").partitionBy("report_file").json(out.flat_reports)
     fs, parts = _hadoop_path(spark, f"{out.flat_reports}/report_file=*/part-*")
-    for status in fs.globStatus(parts):
+
+    def place(status: JavaObject) -> None:
         part = status.getPath()
         folder = part.getParent()
         target = f"{out.flat_reports}/{folder.getName().removeprefix('report_file=')}"
         if not fs.rename(part, _hadoop_path(spark, target)[1]):
             raise OSError(f"could not write {target}")
         fs.delete(folder, True)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(place, fs.globStatus(parts)))
     written = spark.read.schema(per_file.schema).json(out.flat_reports)
     return written.select(F.col("_metadata.file_name").alias("report_file"), *per_file.columns)
 

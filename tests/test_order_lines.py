@@ -9,7 +9,8 @@ import pytest
 
 from orderwash import jobs
 from orderwash.operators import order_lines_sql as sql
-from orderwash.plans.runs import EmptyInputError, clean_csv_files
+from orderwash.operators.stages import STAGES
+from orderwash.plans.runs import EmptyInputError, RunOutputs, clean_csv_files, write_flat_reports
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -55,3 +56,17 @@ def test_flat_reports_replace_a_runs_folder(spark, sf0001, tmp_path):
     names = {r["report_file"] for r in flat.collect()}
     folder = tmp_path / "reports" / "duplication_summary" / jobs.DEFAULT_RUN_ID
     assert names and {p.name for p in folder.glob("*.json")} == names
+
+
+def test_single_reports_are_written_by_many_tasks(spark, tmp_path):
+    # Made-up counts of 100 files.
+    counts = spark.range(100).selectExpr("id AS file_id", "concat('f', id, '.csv') AS source_file", *[f"id AS {s}" for s in STAGES])
+    spark.sparkContext.setJobGroup("single reports", "")
+    try:
+        flat = write_flat_reports(counts, RunOutputs(str(tmp_path), "r1", "parquet"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("single reports") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) >= 50
+    assert flat.count() == 100

@@ -63,8 +63,9 @@ def current_rows(runs: ReplayOutputs, spark: SparkSession) -> DataFrame:
     and paths that a run no longer saw lose theirs.
 
     The runs' own partitions are the table. A run counts once its plan is recorded, which happens last,
-    so it takes effect as a whole, and handling a poll again changes nothing.
+    so it takes effect as a whole, and handling a poll again changes nothing. Each task gets the current
+    version of every path, so the runs' rows, most of them replaced, don't move.
     """
     done = runs.read_plan(spark).where(F.col("decision").isin(*RUN_DECISIONS)).select("poll_id")
     versions = current_versions(done, runs.read_manifests(spark).select("poll_id", "path"), runs.read_run_files(spark))
-    return runs.read_runs_clean(spark).join(versions, ["poll_id", "file_id"])
+    return runs.read_runs_clean(spark).join(F.broadcast(versions), ["poll_id", "file_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from orderwash import jobs
+from orderwash.plans import runs
 from orderwash.plans.incremental import current_versions
 
 
@@ -18,3 +20,17 @@ def test_current_versions_equal_runs_applied_in_order(spark):
         runs = spark.createDataFrame([(run,) for run in listed if run <= last], "poll_id long")
         found = current_versions(runs, seen, done).collect()
         assert sorted(map(tuple, found)) == sorted((path, run, 10 * run) for path, run in table.items())
+
+
+def test_rows_of_all_runs_stay_where_they_are(spark, sf0001, monkeypatch):
+    gathered, write = {}, runs.write_dataset
+
+    def noted(df, path, *args, **options):
+        gathered[path.rsplit("/", 1)[-1]] = options.get("gather", True)
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(runs, "write_dataset", noted)
+    current = jobs.current_clean_orders(spark, sf0001)
+    assert gathered["clean_data"] is False
+    # The versions go to every task, however many there are.
+    assert "rightHint=(strategy=broadcast)" in current._jdf.queryExecution().optimizedPlan().toString()

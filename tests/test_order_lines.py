@@ -8,9 +8,10 @@ import os
 import pytest
 
 from orderwash import jobs
+from orderwash.operators import order_lines
 from orderwash.operators import order_lines_sql as sql
 from orderwash.operators.stages import STAGES
-from orderwash.plans.runs import EmptyInputError, RunOutputs, clean_csv_files, write_flat_reports
+from orderwash.plans.runs import ROW_SCHEMA, EmptyInputError, RunOutputs, clean_csv_files, write_flat_reports
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -32,6 +33,21 @@ def test_matches_reference_sql(spark, name, folder):
     assert_same(getattr(jobs, name)(spark, root), duck(root), CASES[name])
 
 
+def test_history_compares_only_lines_of_several_files(spark, tmp_path):
+    # Made-up lines: order o1 comes in two files, each other order in one.
+    lines = spark.range(100).selectExpr("id % 2 AS file_id", "int(id) AS line_no", "'a.csv' AS source_file", "concat('o', greatest(id, 1)) AS order_id")
+    rest = [f"CAST('2026-01-02' AS {f.dataType.simpleString()}) AS {f.name}" if f.name.endswith("date") else f"CAST(1 AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in ROW_SCHEMA.fields if f.name not in lines.columns]
+    lines = lines.selectExpr("*", *rest)
+    order_lines.repeated_lines(lines).write.parquet(f"{tmp_path}/repeated")
+    files = spark.range(2).selectExpr("id AS file_id", "timestamp_ntz'2026-01-03 00:00:00' + make_interval(0, 0, 0, int(id)) AS arrived_at")
+    history = order_lines.order_line_history(lines, files, spark.read.parquet(f"{tmp_path}/repeated"))
+    assert sorted(map(tuple, history.groupBy("version", "files").count().collect())) == [(1, 1, 98), (1, 2, 1)]
+    # Windows move rows by key. They stand below one side of the union, so the other side's rows stay.
+    plan = history._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Window" not in plan.children().head().toString()
+
+
 def test_csv_files_of_mixed_layouts(spark, tmp_path):
     # Made-up orders: a blank line before an upper-case header, a repeated line, a negative amount.
     header = "SALES,Order_ID,order_date,ship_date,customer_id,product_id,quantity,discount"
